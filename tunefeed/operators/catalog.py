@@ -200,3 +200,20 @@ def dedupe_rows(stored: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("batches"),
         F.min_by("batch_id", F.struct("added_at", "batch_id")).alias("first_batch_id"),
     )
+
+
+def batch_label(stream_id: Column | str, batch_no: Column | str) -> Column:
+    """A micro-batch's label: ``<stream_id>-<batch_no>``.
+
+    Unique per (stream, batch number) and the same on every replay, it names
+    both the batch's directory and its partition.
+    """
+    s = F.col(stream_id) if isinstance(stream_id, str) else stream_id
+    n = F.col(batch_no) if isinstance(batch_no, str) else batch_no
+    return F.concat(s, F.lit("-"), n.cast("string"))
+
+
+def batch_labels(commits: DataFrame) -> DataFrame:
+    """One label per (stream_id, batch_no) of a commit log; replays collapse."""
+    pairs = commits.select("stream_id", "batch_no").distinct()
+    return pairs.withColumn("batch_id", batch_label("stream_id", "batch_no"))

@@ -35,7 +35,12 @@ def top_k_with_ties(df: DataFrame, groups: list[str], score: str, k: int) -> Dat
 
 
 def position_in_key(
-    df: DataFrame, key: list[str], order: str, out: str = "position", bucket_width: int = 1 << 16
+    df: DataFrame,
+    key: list[str],
+    order: str,
+    out: str = "position",
+    bucket_width: int = 1 << 16,
+    bucket: str | None = None,
 ) -> DataFrame:
     """1-based position of each row within its key, ordered by ``order``.
 
@@ -44,9 +49,13 @@ def position_in_key(
     prefix sum over the per-range counts gives each range's starting
     position, and a window over one range at a time numbers the rows inside
     it. No task ever holds more than ``bucket_width`` rows of a key.
+
+    ``bucket`` names an existing column to use as the range instead (for
+    example the start of a file split); ranges must then be ordered the same
+    way as ``order`` across them.
     """
-    bucket = F.floor(F.col(order) / F.lit(bucket_width))
-    with_bucket = df.withColumn("_bucket", bucket)
+    b = F.col(bucket) if bucket else F.floor(F.col(order) / F.lit(bucket_width))
+    with_bucket = df.withColumn("_bucket", b)
     counts = with_bucket.groupBy(*key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = counts.withColumn(
         "_before",

@@ -95,3 +95,8 @@ def catalog_after_adding(spark: SparkSession, root: str, table_root: str = DEFAU
 def partitions_to_recover(spark: SparkSession, root: str, table_root: str = DEFAULT_TABLE_ROOT) -> DataFrame:
     """Written batch directories the catalog lacks, with the location to register."""
     return C.missing_partitions(stored_rows(spark, root), catalog_partitions(spark, root), table_root)
+
+
+def batch_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The label of every micro-batch a consumer committed."""
+    return C.batch_labels(read_table(spark, root, "offset_commits"))
