@@ -53,3 +53,16 @@ def work_dir(spark: SparkSession, job: str) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog-safe table name that no other run uses."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def object_store_settings(endpoint: str | None = None, path_style: bool = True) -> dict[str, str]:
+    """Session settings for an S3-compatible store (``s3a://`` paths).
+
+    Credentials come from the standard AWS environment variables through
+    Hadoop's default provider chain; only the endpoint and addressing style
+    are set here. Pass the result to ``build_session``.
+    """
+    conf = {"spark.hadoop.fs.s3a.path.style.access": str(path_style).lower()}
+    if endpoint:
+        conf["spark.hadoop.fs.s3a.endpoint"] = endpoint
+    return conf
