@@ -77,3 +77,34 @@ def persist_report(
     report = REP.count_by_year(REP.filter_before_year(table_rows(spark, root), cutoff))
     report.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(table_name)
     return spark.table(table_name)
+
+
+def merge_songs_into_catalog(
+    spark: SparkSession, root: str, location: str | None = None, table_name: str | None = None
+) -> DataFrame:
+    """Upsert every registered batch into the song catalogue and read it back.
+
+    Batches not merged before are combined into the catalogue -- existing
+    keys updated, new keys inserted -- and a second run changes nothing.
+    All pending batches are merged in one pass; the rules are order-free, so
+    this equals merging them one by one in ``added_at`` order.
+    """
+    from tunefeed.operators.catalogue import SongCatalogue
+    from tunefeed.plans.table import catalog_partitions, stored_rows
+
+    catalog = catalog_partitions(spark, root).select("batch_id", "added_at")
+    rows = stored_rows(spark, root).join(catalog, "batch_id")
+    cat = SongCatalogue(
+        spark, location or f"{work_dir(spark, 'catalogue')}/song_catalogue",
+        table_name or unique_name("song_catalogue"),
+    )
+    cat.merge(rows)
+    return cat.read()
+
+
+def compact_small_partitions(table: SongTable, target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+    """Compact the table's small files and return the table as read afterwards."""
+    from tunefeed.operators.compaction import compact_partitions
+
+    compact_partitions(table, target_file_bytes)
+    return table.read().select("batch_id", "artist", "title", "year")
