@@ -12,10 +12,12 @@ INVISIBLE_CHARS = "​‌‍﻿"
 # Characters treated as white space when names are trimmed and collapsed:
 # the Unicode white-space set (with U+00A0) plus the ASCII separators
 # U+001C to U+001F, matching Python's str.isspace.
-WHITESPACE_CLASS = (
-    "\\s\\u0085\\u00a0\\u1680\\u2000-\\u200a\\u2028\\u2029"
-    "\\u202f\\u205f\\u3000\\u001c-\\u001f"
+WHITESPACE_CODES = (
+    *range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680,
+    *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
 )
+WHITESPACE_CHARS = "".join(chr(c) for c in WHITESPACE_CODES)
+WHITESPACE_CLASS = "".join(f"\\u{c:04x}" for c in WHITESPACE_CODES)
 
 
 def _col(c: Column | str) -> Column:
@@ -32,14 +34,12 @@ def decode_utf8(value: Column | str) -> Column:
 
 def trim_space(c: Column | str) -> Column:
     """Remove leading and trailing white space, U+00A0 included."""
-    return F.regexp_replace(
-        _col(c), f"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$", ""
-    )
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def collapse_space(c: Column | str) -> Column:
     """Turn every run of white space into one space and trim the ends."""
-    return trim_space(F.regexp_replace(_col(c), f"[{WHITESPACE_CLASS}]+", " "))
+    return F.trim(F.regexp_replace(_col(c), f"[{WHITESPACE_CLASS}]+", " "))
 
 
 def nfkc(c: Column | str) -> Column:
