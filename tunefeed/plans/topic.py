@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunefeed.config import MIN_YEAR
-from tunefeed.functions import csv_structure
+from tunefeed.functions import csv_structure, parse_csv
 from tunefeed.operators import messages as M
 from tunefeed.operators import records as R
 from tunefeed.sources.tables import read_table
@@ -32,6 +32,16 @@ def parsed_topic_lines(spark: SparkSession, root: str) -> DataFrame:
     return R.parse_lines(topic_lines(spark, root))
 
 
+def bound_topic_records(spark: SparkSession, root: str) -> DataFrame:
+    """Topic lines parsed into five positional fields, then named by position."""
+    positional = "_1 STRING, _2 STRING, _3 STRING, _4 STRING, _5 STRING"
+    lines = topic_lines(spark, root)
+    parsed = lines.select(
+        F.inline(F.array(parse_csv(F.col("line"), positional))), "kafka_partition", "msg_offset", "line_index"
+    )
+    return R.bind_song_columns(parsed)
+
+
 def quarantined_lines(
     spark: SparkSession, root: str, min_year: int = MIN_YEAR, max_year: int | None = None
 ) -> DataFrame:

@@ -66,6 +66,19 @@ def batch_load_song_files(
     return R.song_rows_for_table(valid, keep=("object_id", "line_no"))
 
 
+def create_song_table(
+    spark: SparkSession, root: str, max_year: int | None = None, name: str | None = None,
+    location: str | None = None,
+) -> DataFrame:
+    """Create the partitioned song table at a location (if missing), load the
+    valid records as its first batch, and read the table back."""
+    t = SongTable(
+        spark, name or unique_name("song_table"), location or f"{work_dir(spark, 'create')}/song_table"
+    )
+    batch_load_song_files(spark, root, batch_id="initial", max_year=max_year, table=t)
+    return t.read()
+
+
 def persist_report(
     spark: SparkSession, root: str, cutoff: int = REPORT_CUTOFF, name: str | None = None,
     location: str | None = None,
