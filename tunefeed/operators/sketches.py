@@ -7,7 +7,7 @@ theme or artist holds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # HyperLogLog size: 2^14 registers, about 0.8% relative standard error. Below
@@ -50,10 +50,10 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame
     key it saw; the threshold is applied to the per-key totals.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("records_est"))
-    total = F.sum("records_est").over(Window.partitionBy())
-    return counts.withColumn("_total", total).where(
-        F.col("records_est") >= F.lit(min_share) * F.col("_total")
-    ).drop("_total")
+    # The total is one number; fetching it keeps the per-key counts spread
+    # over all tasks instead of gathering them into one window partition.
+    total = df.count()
+    return counts.where(F.col("records_est") >= F.lit(min_share * total))
 
 
 def uniform_by_key(seed: int, *cols: str) -> Column:

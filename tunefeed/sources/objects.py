@@ -10,6 +10,10 @@ from tunefeed.functions.csvline import CSV_READ_OPTIONS
 from tunefeed.operators.ranking import position_in_key
 
 
+# Columns of Spark's binary-file source; a stream must be given them.
+BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
+
 def is_csv_key(key: str = "object_key"):
     """True for keys ending in .csv, ignoring case."""
     return F.lower(F.col(key)).endswith(".csv")
@@ -82,6 +86,7 @@ def stream_new_objects(spark: SparkSession, uri: str, pattern: str = "*.csv") ->
     restarted stream lists only files it has not seen."""
     files = (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "true")
         .load(uri)
