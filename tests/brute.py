@@ -81,3 +81,89 @@ def components(nodes, edges):
         for n in members:
             out[n] = (m, len(members))
     return out
+
+
+def decode(b):
+    return None if b is None else bytes(b).decode("utf-8", "replace")
+
+
+def lines_of(text):
+    if text is None:
+        return []
+    out = []
+    for piece in text.split("\n"):
+        if piece.endswith("\r"):
+            piece = piece[:-1]
+        if piece != "":
+            out.append(piece)
+    return out
+
+
+def parse_csv(line):
+    """Five fields of a CSV line by the feed's rules (quote runs to the next
+    lone quote, doubled quotes inside, unclosed quote takes the rest)."""
+    fields = []
+    i, n = 0, len(line)
+    while True:
+        if i < n and line[i] == '"':
+            i += 1
+            buf = []
+            closed = False
+            while i < n:
+                c = line[i]
+                if c == '"':
+                    if i + 1 < n and line[i + 1] == '"':
+                        buf.append('"')
+                        i += 2
+                        continue
+                    i += 1
+                    closed = True
+                    break
+                buf.append(c)
+                i += 1
+            j = i
+            while i < n and line[i] != ",":
+                i += 1
+            v = "".join(buf) + line[j:i]
+            fields.append(v or None)
+            if not closed or i >= n:
+                break
+            i += 1
+        else:
+            j = i
+            while i < n and line[i] != ",":
+                i += 1
+            fields.append(line[j:i] or None)
+            if i >= n:
+                break
+            i += 1
+    return (fields + [None] * 5)[:5]
+
+
+def csv_structure(line):
+    """(field_count, unclosed_quote) of a CSV line."""
+    count, i, n = 1, 0, len(line)
+    at_start = True
+    while i < n:
+        c = line[i]
+        if at_start and c == '"':
+            i += 1
+            while True:
+                if i >= n:
+                    return count, True
+                if line[i] == '"':
+                    if i + 1 < n and line[i + 1] == '"':
+                        i += 2
+                        continue
+                    i += 1
+                    break
+                i += 1
+            at_start = False
+            continue
+        if c == ",":
+            count += 1
+            at_start = True
+        else:
+            at_start = False
+        i += 1
+    return count, False
