@@ -17,7 +17,20 @@ WHITESPACE_CODES = (
     *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
 )
 WHITESPACE_CHARS = "".join(chr(c) for c in WHITESPACE_CODES)
-WHITESPACE_CLASS = "".join(f"\\u{c:04x}" for c in WHITESPACE_CODES)
+
+
+def _char_class(codes) -> str:
+    """Body of a regex character class, consecutive code points as ranges."""
+    runs: list[list[int]] = []
+    for c in sorted(codes):
+        if runs and c == runs[-1][1] + 1:
+            runs[-1][1] = c
+        else:
+            runs.append([c, c])
+    return "".join(f"\\u{a:04x}" if a == b else f"\\u{a:04x}-\\u{b:04x}" for a, b in runs)
+
+
+WHITESPACE_CLASS = _char_class(WHITESPACE_CODES)
 
 
 def _col(c: Column | str) -> Column:

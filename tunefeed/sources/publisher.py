@@ -69,11 +69,16 @@ class BlockPublisher:
     def publish(self, objects: DataFrame, records: DataFrame) -> None:
         """Send the blocks of ``objects`` (object_id, object_key, etag), then
         append those objects to the publish log."""
-        messages = block_messages(objects, records, self.block_records)
-        if self.topic_path is not None:
-            T.write_file_topic(self.spark, messages, self.topic_path, self.partitions, self.topic)
-        else:
-            T.write_kafka(messages, self.brokers, self.topic)
+        # Offsets are laid out from per-key counts and then the messages are
+        # written, so the packed blocks are read twice: keep them for this call.
+        messages = block_messages(objects, records, self.block_records).persist()
+        try:
+            if self.topic_path is not None:
+                T.write_file_topic(self.spark, messages, self.topic_path, self.partitions, self.topic)
+            else:
+                T.write_kafka(messages, self.brokers, self.topic)
+        finally:
+            messages.unpersist()
         log = objects.select("object_id", "etag", F.current_timestamp().alias("published_at"))
         log.write.mode("append").parquet(self.log_path)
 
