@@ -1,12 +1,11 @@
 """Near-duplicate title spellings: pairs within one edit, found without
 comparing all pairs.
 
-Short strings (up to ``SHORT_LIMIT`` characters) are matched through their
-one-deletion variants. Two distinct strings are within Levenshtein
-distance 1 exactly when one is the other with one character removed, or
-both become the same string when the character at the same position is
-removed (a substitution). Every short string is listed with its variants,
-keyed by two hashes of the variant and the deleted position:
+Two distinct strings are within Levenshtein distance 1 exactly when one is
+the other with one character removed, or both become the same string when
+the character at the same position is removed (a substitution). So every
+string is listed with its one-deletion variants, keyed by a hash of the
+variant, its length and the deleted position:
 
 * strings sharing a (variant, position) key are pairwise one substitution
   apart; each such key links its strings to the smallest of them;
@@ -14,12 +13,13 @@ keyed by two hashes of the variant and the deleted position:
   string itself) is that string plus one character; such keys link the
   longer strings to the shorter one.
 
-Listing variants costs the square of a string's length, so longer strings
-use halves instead: if a and b are one edit apart and the shorter has
-length S, then with h = S // 2 either their first h characters agree or
-their last S - h characters agree. Each long string is keyed by its halves
-for its own length and for the length one below, and strings sharing a
-half-key are candidates.
+Each key links its members through one of them, so edges grow with the
+number of keys, never with pairs. Short strings (up to ``SHORT_LIMIT``
+characters) hash each variant in the JVM. For longer strings, building
+every variant would cost the square of the length, so a vectorized pandas
+UDF derives all variant hashes from prefix and suffix sums of a polynomial
+hash in linear time. The two schemes overlap at length ``SHORT_LIMIT``, so
+every pair is covered by one of them.
 
 Every candidate edge is re-checked with an exact edit distance, so a hash
 collision can only drop an edge, never add a wrong one.
@@ -27,8 +27,11 @@ collision can only drop an edge, never add a wrong one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 # Strings up to this length are matched through deletion variants.
 SHORT_LIMIT = 128
@@ -40,74 +43,121 @@ def _without(form: Column, i: Column) -> Column:
     return F.when(i == 0, form).otherwise(rest)
 
 
-def deletion_keys(forms: DataFrame, group: str, form: str) -> DataFrame:
-    """(group, form, pos, h1, h2): one row per one-deletion variant of each form.
+def deletion_keys(forms: DataFrame, group: str, form: str, ident: str = "_id") -> DataFrame:
+    """(group, id, pos, h1, h2): one row per one-deletion variant of each form.
 
-    The variant itself is not kept, only two independent hashes of it.
+    Only two independent hashes of each variant are kept, and the form is
+    referred to by its id, so key rows stay small however long the form.
     """
     f = F.col(form)
     variants = F.transform(F.sequence(F.lit(0), F.length(f)), lambda i: _without(f, i))
     keyed = F.transform(
         variants,
-        lambda v, i: F.struct(i.alias("pos"), F.xxhash64(v).alias("h1"), F.hash(v).alias("h2")),
+        lambda v, i: F.struct(i.alias("pos"), F.xxhash64(v).alias("h1"), F.hash(v).cast("long").alias("h2")),
     )
-    return forms.select(group, form, F.inline(keyed))
+    return forms.select(group, ident, F.inline(keyed))
 
 
-def _short_edges(forms: DataFrame, group: str, form: str) -> DataFrame:
-    keys = deletion_keys(forms, group, form).persist()
-    deleted = keys.where(F.col("pos") > 0)
-    hub = deleted.groupBy(group, "h1", "h2", "pos").agg(F.min(form).alias("hub"))
-    # Exploded rows: the optimizer's size estimate ignores the fan-out, so
-    # these data-sized joins are pinned to sort-merge instead of broadcast.
-    substitutions = deleted.join(hub.hint("merge"), [group, "h1", "h2", "pos"]).select(
-        group, F.col("hub").alias("src"), F.col(form).alias("dst")
+def _linked(keys: DataFrame, group: str, ident: str = "_id") -> DataFrame:
+    """Edges (group, src, dst) of form ids from one scheme's deletion keys.
+
+    Substitutions: rows sharing (variant, position) link to the smallest id
+    among them. Insertions: rows whose variant is another whole form link to
+    it. Both come from windows over one shuffle by (group, variant): the
+    finer (variant, position) window reuses that partitioning.
+    """
+    by_variant = Window.partitionBy(group, "h1", "h2")
+    by_position = Window.partitionBy(group, "h1", "h2", "pos")
+    marked = (
+        keys.withColumn("short", F.max(F.when(F.col("pos") == 0, F.col(ident))).over(by_variant))
+        .withColumn("hub", F.min(ident).over(by_position))
+        .where(F.col("pos") > 0)
     )
-    whole = keys.where(F.col("pos") == 0).select(group, "h1", "h2", F.col(form).alias("short"))
-    insertions = deleted.join(whole.hint("merge"), [group, "h1", "h2"]).select(
-        group, F.col("short").alias("src"), F.col(form).alias("dst")
+    me = F.col(ident)
+    candidates = F.array(
+        F.when(me != F.col("hub"), F.struct(F.col("hub").alias("src"), me.alias("dst"))),
+        F.when(F.col("short").isNotNull() & (F.col("short") != me), F.struct(F.col("short").alias("src"), me.alias("dst"))),
     )
-    return substitutions.unionByName(insertions)
+    edges = marked.select(group, F.explode(F.filter(candidates, lambda e: e.isNotNull())).alias("e"))
+    return edges.select(group, "e.src", "e.dst")
 
 
-def half_keys(forms: DataFrame, group: str, form: str) -> DataFrame:
-    """(group, form, s, side, h1, h2): the halves of each form for shorter length s.
+# Two polynomial hashes modulo primes below 2^31 (with their bases) make
+# one 62-bit key per variant; products of two residues fit in 64 bits.
+_HASHES = ((2147483647, 911382323), (2147483629, 972663749))
 
-    A form of length m is keyed for s = m (as the shorter string) and
-    s = m - 1 (as the longer one).
-    """
-    f = F.col(form)
-    m = F.length(f)
 
-    def halves(s: Column) -> Column:
-        h = F.floor(s / 2).cast("int")
-        head = F.substr(f, F.lit(1), h)
-        tail = F.substr(f, m - (s - h) + 1, s - h)
-        return F.array(
-            F.struct(s.alias("s"), F.lit("head").alias("side"), F.xxhash64(head).alias("h1"), F.hash(head).alias("h2")),
-            F.struct(s.alias("s"), F.lit("tail").alias("side"), F.xxhash64(tail).alias("h1"), F.hash(tail).alias("h2")),
-        )
+_POWER_TABLES: dict[tuple[int, int], np.ndarray] = {}
+
+
+def _powers(p: int, b: int, size: int) -> np.ndarray:
+    """b^0 .. b^(size-1) modulo p, grown on demand and kept per process."""
+    table = _POWER_TABLES.get((p, b))
+    if table is None or len(table) < size:
+        values = [1]
+        for _ in range(max(size, 1024) - 1):
+            values.append(values[-1] * b % p)
+        table = np.array(values, dtype=np.int64)
+        _POWER_TABLES[(p, b)] = table
+    return table
+
 
-    return forms.select(group, form, F.inline(F.concat(halves(m), halves(m - 1))))
+def _variant_hashes(text: str) -> np.ndarray:
+    """Hashes of ``text`` (index 0) and of ``text`` without its i-th character
+    (index i, 1-based), from prefix and suffix sums in O(len) time."""
+    codes = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32).astype(np.int64) + 1
+    n = len(codes)
+    out = np.zeros(n + 1, dtype=np.int64)
+    for shift, (p, b) in zip((31, 0), _HASHES):
+        powers = _powers(p, b, n + 1)
+        terms = codes * powers[n - 1 - np.arange(n)] % p
+        csum = np.cumsum(terms)
+        total = int(csum[-1]) % p if n else 0
+        before = np.concatenate(([0], csum[:-1])) % p
+        after = (csum[-1] - csum) % p if n else csum
+        inv_b = pow(b, p - 2, p)
+        variants = (before * inv_b % p + after) % p
+        out[0] |= total << shift
+        out[1:] |= variants << shift
+    return out
 
 
-def _long_edges(forms: DataFrame, group: str, form: str) -> DataFrame:
-    keys = half_keys(forms, group, form)
-    a = keys.select(group, "s", "side", "h1", "h2", F.col(form).alias("src"))
-    b = keys.select(group, "s", "side", "h1", "h2", F.col(form).alias("dst"))
-    pairs = a.join(b.hint("merge"), [group, "s", "side", "h1", "h2"]).where(F.col("src") < F.col("dst"))
-    return pairs.select(group, "src", "dst")
+@F.pandas_udf(ArrayType(LongType()))
+def _variant_hash_udf(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda t: _variant_hashes(t).tolist())
+
+
+def long_deletion_keys(forms: DataFrame, group: str, form: str, ident: str = "_id") -> DataFrame:
+    """(group, id, pos, h1, h2) for long forms, keyed by rolling hashes.
+
+    h1 carries the variant's length so that the key spaces of different
+    lengths never meet; h2 is the 62-bit polynomial hash.
+    """
+    hashed = forms.select(
+        group, ident, F.length(form).alias("_len"),
+        F.posexplode(_variant_hash_udf(F.col(form))).alias("pos", "h2"),
+    )
+    length = F.col("_len") - F.when(F.col("pos") > 0, 1).otherwise(0)
+    return hashed.select(group, ident, F.col("pos").cast("int").alias("pos"), length.cast("long").alias("h1"), "h2")
 
 
 def one_edit_edges(forms: DataFrame, group: str, form: str, short_limit: int = SHORT_LIMIT) -> DataFrame:
     """Edges (group, src, dst) between forms of a group at edit distance one.
 
     Not every such pair becomes an edge, but every pair is connected through
-    edges, which is what grouping by connected components needs.
+    edges, which is what grouping by connected components needs. Forms are
+    distinct within a group and are referred to by a 64-bit hash of
+    (group, form) while keys are matched.
     """
+    ided = forms.select(group, form, F.xxhash64(group, form).alias("_id")).persist()
     length = F.length(form)
-    short = _short_edges(forms.where(length <= short_limit), group, form)
-    long = _long_edges(forms.where(length >= short_limit), group, form)
-    edges = short.unionByName(long).where(F.col("src") != F.col("dst"))
+    short = _linked(deletion_keys(ided.where(length <= short_limit), group, form), group)
+    long = _linked(long_deletion_keys(ided.where(length >= short_limit), group, form), group)
+    ids = short.unionByName(long).distinct()
+    src = ided.select(group, F.col("_id").alias("src"), F.col(form).alias("src_form"))
+    dst = ided.select(group, F.col("_id").alias("dst"), F.col(form).alias("dst_form"))
+    edges = ids.join(src, [group, "src"]).join(dst, [group, "dst"]).select(
+        group, F.col("src_form").alias("src"), F.col("dst_form").alias("dst")
+    )
     close = F.levenshtein("src", "dst", 1).between(0, 1)
-    return edges.where(close).distinct()
+    return edges.where((F.col("src") != F.col("dst")) & close).distinct()
