@@ -87,44 +87,52 @@ def _linked(keys: DataFrame, group: str, ident: str = "_id") -> DataFrame:
 _HASHES = ((2147483647, 911382323), (2147483629, 972663749))
 
 
-_POWER_TABLES: dict[tuple[int, int], np.ndarray] = {}
-
-
-def _powers(p: int, b: int, size: int) -> np.ndarray:
-    """b^0 .. b^(size-1) modulo p, grown on demand and kept per process."""
-    table = _POWER_TABLES.get((p, b))
-    if table is None or len(table) < size:
-        values = [1]
-        for _ in range(max(size, 1024) - 1):
-            values.append(values[-1] * b % p)
-        table = np.array(values, dtype=np.int64)
-        _POWER_TABLES[(p, b)] = table
-    return table
-
-
-def _variant_hashes(text: str) -> np.ndarray:
-    """Hashes of ``text`` (index 0) and of ``text`` without its i-th character
-    (index i, 1-based), from prefix and suffix sums in O(len) time."""
-    codes = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32).astype(np.int64) + 1
-    n = len(codes)
-    out = np.zeros(n + 1, dtype=np.int64)
-    for shift, (p, b) in zip((31, 0), _HASHES):
-        powers = _powers(p, b, n + 1)
-        terms = codes * powers[n - 1 - np.arange(n)] % p
-        csum = np.cumsum(terms)
-        total = int(csum[-1]) % p if n else 0
-        before = np.concatenate(([0], csum[:-1])) % p
-        after = (csum[-1] - csum) % p if n else csum
-        inv_b = pow(b, p - 2, p)
-        variants = (before * inv_b % p + after) % p
-        out[0] |= total << shift
-        out[1:] |= variants << shift
-    return out
-
-
-@F.pandas_udf(ArrayType(LongType()))
-def _variant_hash_udf(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: _variant_hashes(t).tolist())
+def make_variant_hasher():
+    """A function text -> int64 array: the hash of ``text`` (index 0) and of
+    ``text`` without its i-th character (index i, 1-based), computed from
+    prefix and suffix sums in O(len) time.
+
+    Everything it needs lives in this closure, so Spark ships it to Python
+    workers by value; the workers need only numpy.
+    """
+    hashes = _HASHES
+    tables: dict = {}
+
+    def powers(p: int, b: int, size: int):
+        table = tables.get((p, b))
+        if table is None or len(table) < size:
+            values = [1]
+            for _ in range(max(size, 1024) - 1):
+                values.append(values[-1] * b % p)
+            table = np.array(values, dtype=np.int64)
+            tables[(p, b)] = table
+        return table
+
+    def variant_hashes(text: str):
+        codes = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32).astype(np.int64) + 1
+        n = len(codes)
+        out = np.zeros(n + 1, dtype=np.int64)
+        for shift, (p, b) in zip((31, 0), hashes):
+            terms = codes * powers(p, b, n + 1)[n - 1 - np.arange(n)] % p
+            csum = np.cumsum(terms)
+            total = int(csum[-1]) % p if n else 0
+            before = np.concatenate(([0], csum[:-1])) % p
+            after = (csum[-1] - csum) % p if n else csum
+            variants = (before * pow(b, p - 2, p) % p + after) % p
+            out[0] |= total << shift
+            out[1:] |= variants << shift
+        return out
+
+    return variant_hashes
+
+
+def _variant_hash_udf():
+    hasher = make_variant_hasher()
+
+    def hash_all(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: hasher(t).tolist())
+
+    return F.pandas_udf(hash_all, ArrayType(LongType()))
 
 
 def long_deletion_keys(forms: DataFrame, group: str, form: str, ident: str = "_id") -> DataFrame:
@@ -135,7 +143,7 @@ def long_deletion_keys(forms: DataFrame, group: str, form: str, ident: str = "_i
     """
     hashed = forms.select(
         group, ident, F.length(form).alias("_len"),
-        F.posexplode(_variant_hash_udf(F.col(form))).alias("pos", "h2"),
+        F.posexplode(_variant_hash_udf()(F.col(form))).alias("pos", "h2"),
     )
     length = F.col("_len") - F.when(F.col("pos") > 0, 1).otherwise(0)
     return hashed.select(group, ident, F.col("pos").cast("int").alias("pos"), length.cast("long").alias("h1"), "h2")
