@@ -157,7 +157,7 @@ def one_edit_edges(forms: DataFrame, group: str, form: str, short_limit: int = S
     distinct within a group and are referred to by a 64-bit hash of
     (group, form) while keys are matched.
     """
-    ided = forms.select(group, form, F.xxhash64(group, form).alias("_id")).persist()
+    ided = forms.select(group, form, F.xxhash64(group, form).alias("_id"))
     length = F.length(form)
     short = _linked(deletion_keys(ided.where(length <= short_limit), group, form), group)
     long = _linked(long_deletion_keys(ided.where(length >= short_limit), group, form), group)

@@ -78,8 +78,9 @@ def artist_credit_components(spark: SparkSession, root: str, max_year: int | Non
     star has the same components as the full clique, with fewer edges).
     """
     valid = valid_song_rows(spark, root, MIN_YEAR, max_year)
-    # Read by the node list, the edge list and the isolated-node pass.
-    credits = valid.select(credit_parts().alias("parts")).where(F.size("parts") > 0).distinct().persist()
+    # Read by the node list, the edge list and the isolated-node pass: written
+    # once to the checkpoint folder rather than recomputed from the records.
+    credits = valid.select(credit_parts().alias("parts")).where(F.size("parts") > 0).distinct().checkpoint()
     nodes = credits.select(F.explode("parts").alias("node")).distinct()
     edges = credits.where(F.size("parts") > 1).select(
         F.array_min("parts").alias("src"), F.explode("parts").alias("dst")
@@ -95,7 +96,7 @@ def near_duplicate_title_groups(spark: SparkSession, root: str, max_year: int |
         valid.select("norm_artist", norm_title_form("title").alias("title_form"))
         .where(F.col("title_form") != "")
         .distinct()
-        .persist()
+        .checkpoint()
     )
     edges = one_edit_edges(forms, "norm_artist", "title_form")
     nodes = forms.select(F.struct("norm_artist", "title_form").alias("node"))
@@ -129,7 +130,7 @@ def predict_missing_theme(
         norm_theme("theme").alias("label"),
         norm_name("artist").alias("norm_artist"),
         norm_title_form("title").alias("title_form"),
-    ).withColumn("tokens", CL.theme_tokens()).persist()
+    ).withColumn("tokens", CL.theme_tokens()).checkpoint()
     total = rows.count()
     label_counts = rows.where(F.col("label").isNotNull()).groupBy("label").count()
     labels = [

@@ -49,7 +49,7 @@ def songs_per_year_before_2000(spark: SparkSession, root: str, cutoff: int = REP
 
 def report_lines(spark: SparkSession, root: str, cutoff: int = REPORT_CUTOFF, out=print) -> DataFrame:
     """Print the report as ``year -> count`` lines and return them numbered."""
-    lines = REP.report_lines(songs_per_year_before_2000(spark, root, cutoff)).cache()
+    lines = REP.report_lines(songs_per_year_before_2000(spark, root, cutoff))
     REP.print_lines(lines, out)
     return lines
 
