@@ -1,4 +1,4 @@
-"""Plain-Python versions of the feed's rules, used as brute-force references."""
+"""Plain-Python versions of the feed's rules, used as brute-force checks."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with reference results as multisets."""
+"""Helpers to compare Spark results with expected results as multisets."""
 
 from __future__ import annotations
 

@@ -15,7 +15,7 @@ HEADER_FIELDS = ("THEME", "TITLE", "ARTIST", "YEAR")
 # max_year defaults to the calendar year of the run.
 MIN_YEAR = 1000
 
-# The reference report counts songs per year strictly below this year.
+# The headline report counts songs per year strictly below this year.
 REPORT_CUTOFF = 2000
 
 # A published message carries at most this many CSV records.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""DuckDB SQL stating what some jobs return.
 
 Each ``<job>.sql`` file in this folder computes the same result as the job
 of that name, over the feed's tables registered as views under their table

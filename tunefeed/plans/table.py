@@ -43,7 +43,7 @@ def rows_per_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 def songs_per_year_before_2000(spark: SparkSession, root: str, cutoff: int = REPORT_CUTOFF) -> DataFrame:
-    """The reference report: rows per year below ``cutoff``, ascending by year."""
+    """The headline report: rows per year below ``cutoff``, ascending by year."""
     return REP.songs_per_year_before(table_rows(spark, root), cutoff)
 
 
