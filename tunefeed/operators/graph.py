@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunefeed.session import checkpointed
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label each node with the smallest node of its component.
@@ -27,20 +29,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     ``src`` and ``dst`` of the same type. Returns ``node`` and ``component``.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    both = checkpointed(both.where(F.col("src") != F.col("dst")).distinct())
     # Only nodes with an edge take part in the rounds; every other node is
     # its own component.
     linked = both.select(F.col("src").alias("node")).distinct()
-    labels = linked.withColumn("label", F.col("node")).checkpoint()
+    labels = checkpointed(linked.withColumn("label", F.col("node")))
     for _ in range(max_rounds):
         offered = both.join(labels.withColumnRenamed("node", "src").hint("merge"), "src").select(
             F.col("dst").alias("node"), "label"
         )
         smallest = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
         parent = smallest.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = smallest.join(parent.hint("merge"), "label", "left").select(
+        jumped = checkpointed(smallest.join(parent.hint("merge"), "label", "left").select(
             "node", F.least("label", F.coalesce("grand", "label")).alias("label")
-        ).checkpoint()
+        ))
         changed = jumped.join(labels.withColumnRenamed("label", "old").hint("merge"), "node").where(
             F.col("label") != F.col("old")
         ).limit(1).count()

@@ -13,7 +13,7 @@ from tunefeed.operators import sketches as SK
 from tunefeed.operators.graph import connected_components, with_component_size
 from tunefeed.operators.similarity import one_edit_edges
 from tunefeed.plans.songs import song_rows, valid_song_rows
-from tunefeed.session import work_dir
+from tunefeed.session import checkpointed, work_dir
 
 # Credit separators that join two artists in one credit (case-sensitive).
 # " & " is not one: band names use it.
@@ -80,7 +80,7 @@ def artist_credit_components(spark: SparkSession, root: str, max_year: int | Non
     valid = valid_song_rows(spark, root, MIN_YEAR, max_year)
     # Read by the node list, the edge list and the isolated-node pass: written
     # once to the checkpoint folder rather than recomputed from the records.
-    credits = valid.select(credit_parts().alias("parts")).where(F.size("parts") > 0).distinct().checkpoint()
+    credits = checkpointed(valid.select(credit_parts().alias("parts")).where(F.size("parts") > 0).distinct())
     nodes = credits.select(F.explode("parts").alias("node")).distinct()
     edges = credits.where(F.size("parts") > 1).select(
         F.array_min("parts").alias("src"), F.explode("parts").alias("dst")
@@ -92,11 +92,10 @@ def artist_credit_components(spark: SparkSession, root: str, max_year: int | Non
 def near_duplicate_title_groups(spark: SparkSession, root: str, max_year: int | None = None) -> DataFrame:
     """Within each artist, title spellings linked by single edits, grouped."""
     valid = _valid_with_artist(spark, root, max_year)
-    forms = (
+    forms = checkpointed(
         valid.select("norm_artist", norm_title_form("title").alias("title_form"))
         .where(F.col("title_form") != "")
         .distinct()
-        .checkpoint()
     )
     edges = one_edit_edges(forms, "norm_artist", "title_form")
     nodes = forms.select(F.struct("norm_artist", "title_form").alias("node"))
@@ -130,7 +129,8 @@ def predict_missing_theme(
         norm_theme("theme").alias("label"),
         norm_name("artist").alias("norm_artist"),
         norm_title_form("title").alias("title_form"),
-    ).withColumn("tokens", CL.theme_tokens()).checkpoint()
+    ).withColumn("tokens", CL.theme_tokens())
+    rows = checkpointed(rows)
     total = rows.count()
     label_counts = rows.where(F.col("label").isNotNull()).groupBy("label").count()
     labels = [

@@ -66,3 +66,16 @@ def object_store_settings(endpoint: str | None = None, path_style: bool = True)
     if endpoint:
         conf["spark.hadoop.fs.s3a.endpoint"] = endpoint
     return conf
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` (eager, written to the shared checkpoint folder).
+
+    When the session has no checkpoint folder yet, one is set under its
+    shared folder (see ``shared_dir``) first.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_dir(spark)}/tunefeed/checkpoints")
+    return df.checkpoint()
