@@ -120,3 +120,31 @@ def test_resume_after_stop(spark, messages, data_dir):
                 want.append((p, o, i, clean(f[2]), clean(f[1]), B.year_int(f[3])))
     got = streams.resume_ingest_after_stop(spark, root, max_year=MAX_YEAR)
     assert_same_bag(rows_of(got.collect()), want, "resume")
+
+
+def test_rejection_reasons_by_partition(spark, messages):
+    root, _, lines = messages
+    counts = Counter()
+    per_partition = Counter()
+    for p, o, i, line in lines:
+        counts[(p, _reason(B.parse_csv(line)) or "valid")] += 1
+        per_partition[p] += 1
+    want = [(p, r, n, n / per_partition[p]) for (p, r), n in counts.items()]
+    got = topic.rejection_reasons_by_partition(spark, root, max_year=MAX_YEAR)
+    assert_same_bag(rows_of(got.collect()), rows_of(want), "reasons by partition")
+
+
+def test_ingest_stream_rows_and_lines(spark, messages):
+    root, _, lines = messages
+    clean = lambda s: s.replace("\t", " ").replace("\r", " ").replace("\n", " ")
+    rows, texts = [], []
+    for p, o, i, line in lines:
+        f = B.parse_csv(line)
+        if _reason(f) is None:
+            rows.append((clean(f[2]), clean(f[1]), B.year_int(f[3])))
+            texts.append(f"{clean(f[2])}\t{clean(f[1])}\t{B.clean_year(f[3])}")
+    got = streams.ingest_song_stream(spark, root, max_year=MAX_YEAR).collect()
+    assert_same_bag([tuple(r)[:3] for r in rows_of(got)], rows, "ingest")
+    assert len({r["batch_id"] for r in got}) >= 1
+    got = streams.micro_batch_ingest(spark, root, max_year=MAX_YEAR).collect()
+    assert_same_bag([r["line"] for r in got], texts, "lines")

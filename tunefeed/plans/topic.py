@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunefeed.config import MIN_YEAR
@@ -101,3 +101,21 @@ def topic_lag_by_partition(spark: SparkSession, root: str, stream_id: str | None
     commits = read_table(spark, root, "offset_commits")
     sid = stream_id or M.latest_stream(commits)
     return M.topic_lag(topic_messages(spark, root), commits, sid)
+
+
+def rejection_reasons_by_partition(
+    spark: SparkSession, root: str, min_year: int = MIN_YEAR, max_year: int | None = None
+) -> DataFrame:
+    """Per topic partition and validation outcome, the lines and their share.
+
+    ``outcome`` is ``valid`` or the first reason a line fails; ``share`` is
+    the outcome's lines divided by all lines of the partition. A partition
+    whose producer starts sending bad data shows up as a rising share.
+    """
+    parsed = R.parse_lines(topic_lines(spark, root))
+    outcomes = R.mark_rejection(parsed, min_year, max_year).select(
+        "kafka_partition", F.coalesce("reason", F.lit("valid")).alias("outcome")
+    )
+    counts = outcomes.groupBy("kafka_partition", "outcome").agg(F.count(F.lit(1)).alias("lines"))
+    share = F.col("lines") / F.sum("lines").over(Window.partitionBy("kafka_partition"))
+    return counts.withColumn("share", share)
