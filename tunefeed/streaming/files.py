@@ -87,11 +87,12 @@ class FileIngest:
 def records_from_table(records: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A ``records_for`` that takes an object's records from a records table.
 
-    The batch's object ids are few (one listing batch), so they are
-    broadcast to filter the records table.
+    The batch's object ids filter the records with a semi-join; adaptive
+    execution broadcasts them when the batch turns out small, and shuffles
+    otherwise.
     """
 
     def lookup(objects: DataFrame) -> DataFrame:
-        return records.join(F.broadcast(objects.select("object_id")), "object_id", "left_semi")
+        return records.join(objects.select("object_id"), "object_id", "left_semi")
 
     return lookup
