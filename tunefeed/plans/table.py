@@ -9,7 +9,6 @@ partitions without files contribute nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tunefeed.config import DEFAULT_TABLE_ROOT, REPORT_CUTOFF
 from tunefeed.operators import catalog as C
