@@ -26,16 +26,19 @@ def _valid_with_artist(spark: SparkSession, root: str, max_year: int | None) ->
 
 
 def approx_distinct_artists_per_year(spark: SparkSession, root: str, max_year: int | None = None) -> DataFrame:
-    """Per year: exact valid records and an HLL estimate of distinct artists."""
-    valid = _valid_with_artist(spark, root, max_year)
-    counts = valid.groupBy(F.col("year_int").alias("year")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("norm_artist", SK.HLL_LG_K)).cast("double").alias("artists_est")
-    )
-    records = valid_song_rows(spark, root, MIN_YEAR, max_year).groupBy(F.col("year_int").alias("year")).agg(
-        F.count(F.lit(1)).alias("records")
+    """Per year: exact valid records and an HLL estimate of distinct artists.
+
+    One aggregation does both: artists whose normal form is empty enter the
+    sketch as null, which it skips, while they still count as records.
+    """
+    valid = valid_song_rows(spark, root, MIN_YEAR, max_year).withColumn("norm_artist", norm_name("artist"))
+    artist = F.when(F.col("norm_artist") != "", F.col("norm_artist"))
+    per_year = valid.groupBy(F.col("year_int").alias("year")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.hll_sketch_agg(artist, SK.HLL_LG_K).alias("_sketch"),
     )
-    return records.join(counts, "year", "left").select(
-        "year", "records", F.coalesce("artists_est", F.lit(0.0)).alias("artists_est")
+    return per_year.select(
+        "year", "records", F.hll_sketch_estimate("_sketch").cast("double").alias("artists_est")
     )
 
 
