@@ -160,3 +160,34 @@ def header_lines(lines: DataFrame) -> DataFrame:
     for field, name in zip(("theme", "title", "artist", "year"), HEADER_FIELDS):
         cond = cond & (F.upper(F.trim(F.col(field))) == name)
     return lines.where(F.coalesce(cond, F.lit(False)))
+
+
+def batch_commit_latency(topic: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per committed micro-batch: messages it covered, the oldest broker
+    timestamp among them, the commit time and the delay in seconds.
+
+    Each commit row covers [start_offset, end_offset) of one partition. The
+    range is expanded into its offsets and joined with the messages on
+    (partition, offset), so the work grows with the messages covered and no
+    range or cross join is needed. A replayed batch repeats its ranges with a
+    later commit time; ranges are taken once and the latest commit counts.
+    """
+    ranges = commits.groupBy("stream_id", "batch_no", "kafka_partition", "start_offset", "end_offset").agg(
+        F.max("committed_at").alias("committed_at")
+    )
+    covered = ranges.where(F.col("end_offset") > F.col("start_offset")).select(
+        "stream_id", "batch_no", "kafka_partition",
+        F.explode(F.sequence("start_offset", F.col("end_offset") - 1)).alias("msg_offset"),
+    )
+    stamped = covered.join(topic.select("kafka_partition", "msg_offset", "msg_timestamp"), ["kafka_partition", "msg_offset"])
+    per_batch = stamped.groupBy("stream_id", "batch_no").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("msg_timestamp").alias("oldest_ts")
+    )
+    committed = ranges.groupBy("stream_id", "batch_no").agg(F.max("committed_at").alias("committed_at"))
+    joined = committed.join(per_batch, ["stream_id", "batch_no"], "left")
+    delay = (F.unix_micros("committed_at") - F.unix_micros("oldest_ts")) / 1_000_000
+    return joined.select(
+        "stream_id", "batch_no",
+        F.coalesce("messages", F.lit(0)).alias("messages"),
+        "oldest_ts", "committed_at", delay.alias("latency_s"),
+    )

@@ -119,3 +119,9 @@ def rejection_reasons_by_partition(
     counts = outcomes.groupBy("kafka_partition", "outcome").agg(F.count(F.lit(1)).alias("lines"))
     share = F.col("lines") / F.sum("lines").over(Window.partitionBy("kafka_partition"))
     return counts.withColumn("share", share)
+
+
+def batch_commit_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per committed consumer batch: messages covered, oldest broker time,
+    commit time and the delay between them, to watch consumer lag in time."""
+    return M.batch_commit_latency(topic_messages(spark, root), read_table(spark, root, "offset_commits"))
