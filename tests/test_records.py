@@ -174,3 +174,21 @@ def test_tsv_line_replaces_breaks_in_text(spark):
     line = R.format_tsv(R.valid_records(df, max_year=MAX_YEAR)).first()["line"]
     assert line == "Ar tist\tTab here  x\t01984"
     assert len(line.split("\t")) == 3
+
+
+def test_topic_to_lines_has_no_shuffle_and_no_python(spark, small):
+    from tunefeed.plans.topic import topic_messages
+
+    lines = R.format_tsv(R.valid_records(R.topic_records(topic_messages(spark, small)), max_year=MAX_YEAR))
+    physical = lines._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in physical
+    assert "EvalPython" not in physical
+    assert lines._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
+
+
+def test_report_pushes_year_filter_and_prunes_columns(spark, small):
+    from tunefeed.plans.table import songs_per_year_before_2000
+
+    plan = songs_per_year_before_2000(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "LessThan(year,2000)" in plan
+    assert "ReadSchema: struct<batch_id:string,year:int>" in plan
