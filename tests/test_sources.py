@@ -120,3 +120,39 @@ def test_publisher_orders_blocks_and_continues_offsets(spark):
     for offs in offsets.values():
         assert sorted(offs) == list(range(min(offs), min(offs) + len(offs)))
     assert pub.read_log().count() == 3
+
+
+def test_file_ingest_reads_each_new_object_once(spark):
+    from tunefeed.sources.song_table import SongTable
+    from tunefeed.streaming.files import LISTING_SCHEMA, FileIngest, records_from_objects
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_files(f"{base}/bucket")
+    listing_rows = [
+        (1, f"{base}/bucket", "a.csv", 1, None, "e1"),
+        (2, f"{base}/bucket", "b.CSV", 1, None, "e2"),
+        (3, f"{base}/bucket", "notes.txt", 1, None, "e3"),
+    ]
+    spark.createDataFrame(listing_rows, LISTING_SCHEMA).write.mode("append").parquet(f"{base}/listing")
+    table = SongTable(spark, f"files_{int(time.time() * 1000)}", f"{base}/table")
+    ingest = FileIngest(spark, table, "files", records_from_objects(spark, "{bucket}/{key}"), f"{base}/ingested",
+                        max_year=2024)
+
+    def run():
+        listing = spark.readStream.schema(LISTING_SCHEMA).parquet(f"{base}/listing")
+        run_to_end(ingest.start(listing, f"{base}/cp"))
+
+    run()
+    time.sleep(1.1)
+    # The same object listed again (id 1) and a re-upload under a new id (4).
+    spark.createDataFrame(
+        [(1, f"{base}/bucket", "a.csv", 1, None, "e1"), (4, f"{base}/bucket", "a.csv", 1, None, "e9")], LISTING_SCHEMA
+    ).write.mode("append").parquet(f"{base}/listing")
+    run()
+    got = sorted((r["object_id"], r["line_no"], r["artist"], r["title"], r["year"]) for r in ingest.read_ingested().collect())
+    assert got == [
+        (1, 1, "Ann", "One, Two", 1970), (1, 2, "Bo", 'The "Q"', 1980),
+        (2, 1, "Cy", "Line Break", 1990),
+        (4, 1, "Ann", "One, Two", 1970), (4, 2, "Bo", 'The "Q"', 1980),
+    ]
+    assert sorted(table.partition_ids()) == ["files-0", "files-1"]

@@ -12,12 +12,13 @@ from __future__ import annotations
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunefeed.config import MIN_YEAR
+from tunefeed.config import CSV_FIELDS, MIN_YEAR, RAW_SONG_SCHEMA
 from tunefeed.functions.years import current_year
 from tunefeed.operators import records as R
-from tunefeed.sources.objects import is_csv_key
+from tunefeed.sources.objects import is_csv_key, read_csv_objects
 from tunefeed.sources.song_table import SongTable
 
 LISTING_SCHEMA = (
@@ -95,3 +96,29 @@ def records_from_table(records: DataFrame) -> Callable[[DataFrame], DataFrame]:
         return records.join(objects.select("object_id"), "object_id", "left_semi")
 
     return lookup
+
+
+def records_from_objects(spark: SparkSession, uri_template: str = "s3a://{bucket}/{key}") -> Callable[[DataFrame], DataFrame]:
+    """A ``records_for`` that reads the batch's objects themselves.
+
+    Only the files of the micro-batch are read (their paths are one listing
+    batch, bounded by the trigger), with the fixed five-field schema; a
+    record's ``line_no`` is its position among the object's records. This is
+    the path to use against a real bucket: the work per batch grows with the
+    batch, not with everything ingested before.
+    """
+
+    def read(objects: DataFrame) -> DataFrame:
+        rows = objects.select("object_id", "bucket", "object_key").collect()
+        if not rows:
+            return spark.createDataFrame([], "object_id BIGINT, line_no BIGINT, " + RAW_SONG_SCHEMA)
+        paths = {uri_template.format(bucket=r["bucket"], key=r["object_key"]): r["object_id"] for r in rows}
+        ids = spark.createDataFrame(list(paths.items()), "path STRING, object_id BIGINT")
+        records = read_csv_objects(spark, list(paths))
+        # Spark reports paths fully qualified; match on the path part.
+        strip = lambda c: F.regexp_replace(c, "^file:", "")
+        return records.withColumn("path", strip(F.col("object_key"))).join(
+            ids.withColumn("path", strip(F.col("path"))), "path"
+        ).select("object_id", F.col("record_no").alias("line_no"), *CSV_FIELDS)
+
+    return read
