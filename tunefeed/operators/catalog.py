@@ -113,7 +113,9 @@ def cumulative_report(stored: DataFrame, catalog: DataFrame, cutoff: int = REPOR
     grid = first.select(
         "year", F.explode(F.sequence("first_seq", F.lit(last_seq))).alias("batch_seq")
     )
-    filled = grid.join(cells.select("batch_seq", "year", "n"), ["batch_seq", "year"], "left")
+    # The grid is exploded; its size estimate ignores the fan-out, so its
+    # joins are pinned to sort-merge.
+    filled = grid.hint("merge").join(cells.select("batch_seq", "year", "n"), ["batch_seq", "year"], "left")
     running = F.sum(F.coalesce("n", F.lit(0))).over(
         Window.partitionBy("year").orderBy("batch_seq").rowsBetween(Window.unboundedPreceding, 0)
     )

@@ -179,7 +179,11 @@ def batch_commit_latency(topic: DataFrame, commits: DataFrame) -> DataFrame:
         "stream_id", "batch_no", "kafka_partition",
         F.explode(F.sequence("start_offset", F.col("end_offset") - 1)).alias("msg_offset"),
     )
-    stamped = covered.join(topic.select("kafka_partition", "msg_offset", "msg_timestamp"), ["kafka_partition", "msg_offset"])
+    # The expanded ranges are exploded rows whose size the optimizer cannot
+    # estimate, so the join is pinned to sort-merge.
+    stamped = covered.hint("merge").join(
+        topic.select("kafka_partition", "msg_offset", "msg_timestamp"), ["kafka_partition", "msg_offset"]
+    )
     per_batch = stamped.groupBy("stream_id", "batch_no").agg(
         F.count(F.lit(1)).alias("messages"), F.min("msg_timestamp").alias("oldest_ts")
     )

@@ -164,7 +164,7 @@ def one_edit_edges(forms: DataFrame, group: str, form: str, short_limit: int = S
     ids = short.unionByName(long).distinct()
     src = ided.select(group, F.col("_id").alias("src"), F.col(form).alias("src_form"))
     dst = ided.select(group, F.col("_id").alias("dst"), F.col(form).alias("dst_form"))
-    edges = ids.join(src, [group, "src"]).join(dst, [group, "dst"]).select(
+    edges = ids.hint("merge").join(src, [group, "src"]).join(dst.hint("merge"), [group, "dst"]).select(
         group, F.col("src_form").alias("src"), F.col("dst_form").alias("dst")
     )
     close = F.levenshtein("src", "dst", 1).between(0, 1)
