@@ -33,6 +33,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
+from tunefeed.operators.sizing import broadcast_if_small
+from tunefeed.session import checkpointed
+
 # Strings up to this length are matched through deletion variants.
 SHORT_LIMIT = 128
 
@@ -161,10 +164,13 @@ def one_edit_edges(forms: DataFrame, group: str, form: str, short_limit: int = S
     length = F.length(form)
     short = _linked(deletion_keys(ided.where(length <= short_limit), group, form), group)
     long = _linked(long_deletion_keys(ided.where(length >= short_limit), group, form), group)
-    ids = short.unionByName(long).distinct()
+    # Candidate links are usually few (near duplicates are rare), but nothing
+    # bounds them: store them once, then broadcast them only if the count says
+    # they are small.
+    ids = broadcast_if_small(checkpointed(short.unionByName(long).distinct()))
     src = ided.select(group, F.col("_id").alias("src"), F.col(form).alias("src_form"))
     dst = ided.select(group, F.col("_id").alias("dst"), F.col(form).alias("dst_form"))
-    edges = ids.hint("merge").join(src, [group, "src"]).join(dst.hint("merge"), [group, "dst"]).select(
+    edges = ids.join(src, [group, "src"]).join(dst, [group, "dst"]).select(
         group, F.col("src_form").alias("src"), F.col("dst_form").alias("dst")
     )
     close = F.levenshtein("src", "dst", 1).between(0, 1)

@@ -1,0 +1,19 @@
+"""Join-side choices backed by a measured size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a checked side is broadcast (a few tens of bytes each).
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df`` if it has at most ``max_rows`` rows, else pin sort-merge.
+
+    Counting stops after ``max_rows + 1`` rows; call this on a materialized
+    (checkpointed) DataFrame so the count reads stored data.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df.hint("merge")
