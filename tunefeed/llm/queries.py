@@ -6,12 +6,18 @@ returns one row per document (or piece), with digests in place of texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunefeed.llm.common import stored
 from tunefeed.llm.exact_dedup import exact_duplicates
+from tunefeed.llm.near_dedup import near_duplicates
+from tunefeed.llm.packing import pack_pieces
 from tunefeed.llm.quality import assess_documents
 from tunefeed.llm.sharding import assign_shards
+from tunefeed.llm.tokens import token_pieces
 from tunefeed.sources.tables import read_table
 
 
@@ -39,3 +45,26 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     return assess_documents(read_table(spark, tables, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents whose word shingles overlap by three quarters or more."""
+    return near_duplicates(read_table(spark, tables, "documents"))
+
+
+def packed_sequences(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 4096) -> DataFrame:
+    """Documents as token pieces, packed into sequences of ``capacity`` ids.
+
+    The tokenizer defaults to ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``. Ids
+    are kept as a checksum only.
+    """
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = token_pieces(docs, path, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(stored(pieces, "pieces"), ["doc_id", "piece"], capacity).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    )
+
+
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens."""
+    return packed_sequences(read_table(spark, tables, "documents"))
