@@ -1,59 +1,65 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Min-label propagation with pointer jumping: every node starts with itself as
-label; each round a node takes the smallest label among itself and its
-neighbours, then jumps to its label's label. Labels only decrease and stay
-inside the component, so the fixpoint labels every node with the smallest
-node of its component. Pointer jumping halves path lengths each round, so
-the number of rounds grows with the logarithm of the component diameter.
-Each round is checkpointed to the shared checkpoint folder, which cuts the
-lineage and makes a lost executor cost one round, not the whole job.
+The graph is contracted round by round. Every node gets a random but fixed
+priority (a hash) and merges into the neighbour that comes first, or stays if
+it comes first itself; edges then join the merged nodes, and those inside one
+node vanish. A long chain halves each round in expectation, whatever order its
+ids come in, and a star is gone after two, so the number of rounds grows with
+the logarithm of the graph and the edges left shrink all the time. Each round
+is checkpointed to the shared checkpoint folder, which cuts the lineage and
+makes a lost executor cost one round, not the whole job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunefeed.session import checkpointed
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label each node with the smallest node of its component.
+def _ranked(node: str | Column) -> Column:
+    return F.struct(F.xxhash64(node).alias("priority"), F.col(node).alias("node"))
+
 
-    All joins here are between data-sized sides (edges, labels), so they are
-    pinned to sort-merge: a hub node with very many edges then streams
-    through its join partition, and adaptive skew handling can split it.
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label each node with the smallest node of its component.
 
     ``nodes`` has a column ``node`` (any orderable type); ``edges`` has
     ``src`` and ``dst`` of the same type. Returns ``node`` and ``component``.
+
+    Joins between data-sized sides are pinned to sort-merge: a hub with very
+    many edges then streams through its join partition, and adaptive skew
+    handling can split it.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = checkpointed(both.where(F.col("src") != F.col("dst")).distinct())
-    # Only nodes with an edge take part in the rounds; every other node is
-    # its own component.
-    linked = both.select(F.col("src").alias("node")).distinct()
-    labels = checkpointed(linked.withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "src").hint("merge"), "src").select(
-            F.col("dst").alias("node"), "label"
+
+    def both_ways(pairs: DataFrame) -> DataFrame:
+        turned = pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+        return checkpointed(pairs.unionByName(turned).where(F.col("src") != F.col("dst")).distinct())
+
+    left = both_ways(edges.select("src", "dst"))
+    merged = left.select(F.col("src").alias("node")).distinct().withColumn("root", F.col("node"))
+    while not left.isEmpty():
+        first = F.least(F.min(_ranked("dst")), _ranked("src"))
+        into = left.groupBy("src").agg(first.alias("first")).select("src", F.col("first.node").alias("into"))
+        merged = checkpointed(
+            merged.join(into.withColumnRenamed("src", "root").hint("merge"), "root", "left").select(
+                "node", F.coalesce("into", "root").alias("root")
+            )
+        )
+        left = both_ways(
+            left.join(into.hint("merge"), "src")
+            .select(F.col("into").alias("from"), F.col("dst").alias("src"))
+            .join(into.hint("merge"), "src")
+            .select(F.col("from").alias("src"), F.col("into").alias("dst"))
         )
-        smallest = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        parent = smallest.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = checkpointed(smallest.join(parent.hint("merge"), "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label")
-        ))
-        changed = jumped.join(labels.withColumnRenamed("label", "old").hint("merge"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    alone = nodes.select("node").distinct().join(linked.hint("merge"), "node", "left_anti")
-    return labels.select("node", F.col("label").alias("component")).unionByName(
-        alone.select("node", F.col("node").alias("component"))
+    smallest = merged.groupBy("root").agg(F.min("node").alias("component"))
+    linked = merged.join(smallest.hint("merge"), "root").select("node", "component")
+    return (
+        nodes.select("node")
+        .distinct()
+        .join(linked.hint("merge"), "node", "left")
+        .select("node", F.coalesce("component", "node").alias("component"))
     )
 
 
