@@ -168,7 +168,7 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: st
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = stored(
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        .join(needed, "id", "left_semi")
+        .join(needed.hint("merge"), "id", "left_semi")
         .select("id", full_set("text").alias("shingles")),
         "shingle-sets",
     )

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from tunefeed.llm.common import stored
 from tunefeed.llm.exact_dedup import exact_duplicates
+from tunefeed.llm.language import language_of, train_language_model
 from tunefeed.llm.near_dedup import near_duplicates
 from tunefeed.llm.packing import pack_pieces
+from tunefeed.llm.pii import replace_private_data
 from tunefeed.llm.quality import assess_documents
 from tunefeed.llm.sharding import assign_shards
 from tunefeed.llm.tokens import token_pieces
@@ -35,6 +37,29 @@ def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def documents_by_language(spark: SparkSession, tables: str) -> DataFrame:
+    """The predicted language of every document.
+
+    A third of the documents, told by a checksum of their id, is held out of
+    learning, so that accuracy can be measured on it.
+    """
+    docs = read_table(spark, tables, "documents").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    )
+    model = train_language_model(docs.where(~F.col("held_out")))
+    found = docs.select("doc_id", "held_out", language_of(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", "found.*")
+
+
+def documents_with_surrogates(spark: SparkSession, tables: str, key: str = "corpus") -> DataFrame:
+    """Every document with its private data replaced by surrogates.
+
+    Pass a secret ``key`` when the result leaves your hands.
+    """
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return replace_private_data(docs, key)
+
+
 def exact_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Documents with equal texts; the largest id of each group stays."""
     return exact_duplicates(read_table(spark, tables, "documents"), keep="largest")
