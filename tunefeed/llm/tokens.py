@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -10,36 +11,55 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-# Punctuation that a tokenizer with word splitting cuts off a preceding letter.
+# Marks that often close a word; a tokenizer with word splitting cuts them off.
 CLOSING_MARKS = '.,;:!?"#$%&*)]}|'
 
 PIECES_PER_BATCH = 512
 
 
-def word_encoder(tokenizer_path: str, remembered: int = 300_000) -> Callable[[str], bytes]:
+class _Spelling(dict):
+    """How the tokenizer writes each letter for its model, learned as letters occur."""
+
+    def __init__(self, tokenizer):
+        self.split = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, code: int) -> str:
+        self[code] = "".join(piece for piece, _ in self.split(chr(code)))
+        return self[code]
+
+
+def word_encoder(tokenizer_path: str, remembered: int = 500_000) -> Callable[[str], bytes]:
     """A function from a text to its ids, as little-endian unsigned 32-bit integers.
 
-    The tokenizer must treat white space only as a separator, so that a text's
-    ids are its words' ids in a row. Words repeat a lot, so their ids are
-    remembered (the latest ``remembered`` of them), and a word is looked up
-    without its case and closing marks first. Strings of special tokens in a
-    text are ordinary text.
+    The tokenizer must drop white space, keep a run of letters in one piece
+    and rewrite letters one by one; a text's ids are then its words' ids in a
+    row. Words repeat a lot, so the ids of the latest ``remembered`` ones are
+    kept, and a word of letters goes straight to the tokenizer's model. Strings
+    of special tokens in a text are ordinary text.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.encode_special_tokens = True
+    normalized, tokenized, spelling = tokenizer.normalizer.normalize_str, tokenizer.model.tokenize, _Spelling(tokenizer)
 
     @lru_cache(maxsize=remembered)
-    def plain_ids(word: str) -> bytes:
-        return np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+    def letters_ids(letters: str) -> bytes:
+        return array("I", [token.id for token in tokenized(letters.translate(spelling))]).tobytes()
+
+    @lru_cache(maxsize=4096)
+    def other_ids(part: str) -> bytes:
+        return array("I", tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
+
+    folds_case = normalized("A") == "a"
 
     @lru_cache(maxsize=remembered)
     def word_ids(word: str) -> bytes:
         stem = word.rstrip(CLOSING_MARKS)
-        if stem.isascii() and stem[-1:].isalpha():
-            return plain_ids(stem.lower()) + (plain_ids(word[len(stem) :]) if len(stem) < len(word) else b"")
-        return plain_ids(word)
+        plain = stem.lower() if folds_case and stem.isascii() else normalized(stem)
+        if not plain.isalpha():
+            return other_ids(word)
+        return letters_ids(plain) + (other_ids(word[len(stem) :]) if len(stem) < len(word) else b"")
 
     return lambda text: b"".join(map(word_ids, text.replace("\n", " ").split(" ")))
 
