@@ -46,6 +46,9 @@ IMPLIED_ENDS = {
     "option": ({"option"}, {"select"}),
 }
 
+# Elements nested deeper than this become siblings, as in browsers.
+MAX_DEPTH = 200
+
 TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -107,7 +110,7 @@ def build_tree(html: str) -> Element:
             text = html[at : end.start() if end else len(html)]
             element.children.append(unescape(text) if name in ("textarea", "title") else text)
             at = end.end() if end else len(html)
-        elif name not in VOID and not tag[3].endswith("/"):
+        elif name not in VOID and not tag[3].endswith("/") and len(open_elements) < MAX_DEPTH:
             open_elements.append(element)
     if at < len(html):
         open_elements[-1].children.append(unescape(html[at:]))

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from tunefeed.llm.common import stored
 from tunefeed.llm.exact_dedup import exact_duplicates
+from tunefeed.llm.html_text import render_pages
 from tunefeed.llm.language import language_of, train_language_model
 from tunefeed.llm.near_dedup import near_duplicates
 from tunefeed.llm.packing import pack_pieces
 from tunefeed.llm.pii import replace_private_data
 from tunefeed.llm.quality import assess_documents
+from tunefeed.llm.segmentation import segmentations, spelled_text
 from tunefeed.llm.sharding import assign_shards
 from tunefeed.llm.tokens import token_pieces
 from tunefeed.sources.tables import read_table
@@ -93,3 +95,27 @@ def packed_sequences(docs: DataFrame, tokenizer_path: str | None = None, capacit
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens."""
     return packed_sequences(read_table(spark, tables, "documents"))
+
+
+def segmented_documents(spark: SparkSession, tables: str, model_path: str | None = None, n: int = 3) -> DataFrame:
+    """The ``n`` best ways to spell every document with a model's pieces.
+
+    Per document: the number of ids and their checksum for each way, best
+    first, the scores, and whether the best ids spell the text again. The
+    model defaults to ``piece_bpe_32k.model`` in ``$TOKENIZER_DIR``.
+    """
+    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read_table(spark, tables, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    found = docs.withColumn("best", segmentations(F.col("text"), path, n))
+    return found.select(
+        "doc_id",
+        F.transform("best", lambda s: (F.octet_length(s["ids"]) / 4).cast("long")).alias("n_ids"),
+        F.transform("best", lambda s: F.crc32(s["ids"])).alias("ids_crc32"),
+        F.col("best.score").alias("scores"),
+        (spelled_text(F.get("best", F.lit(0))["ids"], path) == F.col("text")).alias("round_trip"),
+    )
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The visible text of every web page."""
+    return render_pages(read_table(spark, tables, "pages")).select("page_id", "url", "text")
