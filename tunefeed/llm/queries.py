@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunefeed.llm.common import stored
+from tunefeed.llm.context_mixing import score_documents
 from tunefeed.llm.exact_dedup import exact_duplicates
 from tunefeed.llm.html_text import render_pages
 from tunefeed.llm.language import language_of, train_language_model
@@ -119,3 +120,16 @@ def segmented_documents(spark: SparkSession, tables: str, model_path: str | None
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The visible text of every web page."""
     return render_pages(read_table(spark, tables, "pages")).select("page_id", "url", "text")
+
+
+def document_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """The log10 probability of every document, learned from nine tenths of them.
+
+    The tenth whose checksum of the id ends in 0 is held out of learning.
+    """
+    docs = read_table(spark, tables, "documents").select(
+        "doc_id", (F.crc32(F.col("doc_id").cast("string")) % 10 == 0).alias("held_out"), "text"
+    )
+    return score_documents(docs, docs.where(~F.col("held_out"))).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

@@ -33,6 +33,10 @@ SPACE = "▁"
 PARTS = re.compile(r" *[^\W\d_]+| *[^ \n\w]+| *[\d_]+| +|\n| *\w")
 
 
+# Score of a byte where no piece has the character; far below ordinary pieces.
+BYTE_SCORE = -100_000.0
+
+
 class Segmentation(NamedTuple):
     score: float
     ids: bytes  # unsigned 32-bit integers
@@ -53,7 +57,6 @@ class PieceModel:
         self.text_of = {i: self.names[i].replace(SPACE, " ").encode() for i in plain} | self.bytes_of
         # Every opening of a piece, with the piece itself where there is one.
         self.openings = {piece[:k]: None for piece in self.pieces for k in range(1, len(piece))} | self.pieces
-        self.byte_score = min(score for score, _ in self.pieces.values()) - 10
         joined = re.compile(rf"[^{SPACE}]{SPACE}|\n|[^\W\d_][\W\d_]|(?![{SPACE}])[\W\d_][^\W\d_]")
         crossing = [re.escape(piece.replace(SPACE, " ")) for piece in self.pieces if joined.search(piece)]
         self.crossing = re.compile(f"(?=({'|'.join(crossing)}))") if crossing else None
@@ -87,7 +90,7 @@ class PieceModel:
                         ahead[end] = reached + piece[0]
             if text[start] not in self.pieces:
                 spelled = text[start].replace("\0", SPACE).encode("utf-8", "replace")
-                score = self.byte_score * len(spelled)
+                score = BYTE_SCORE * len(spelled)
                 into[start + 1].append((start, (score, array("I", [self.byte_ids[b] for b in spelled]).tobytes())))
                 ahead[start + 1] = max(ahead[start + 1], reached + score)
         found, order = [], 0
