@@ -165,6 +165,20 @@ def _rows(table: Element) -> list[list[Element]]:
     return [row for row in rows if row]
 
 
+def _outside_cells(table: Element) -> Element:
+    """What stands in a table but in none of its cells; browsers show it before the table."""
+    loose, todo = Element("div", {}), [table]
+    while todo:
+        for child in todo.pop().children:
+            if isinstance(child, str):
+                loose.children += [child] if child.strip() else []
+            elif child.tag in ("thead", "tbody", "tfoot", "tr"):
+                todo += [child] if child.visible() else []
+            elif child.tag not in ("td", "th", "caption"):
+                loose.children.append(child)
+    return loose
+
+
 def _render_table(table: Element, page: Page) -> None:
     cells = [[render(cell).split("\n") for cell in row] for row in _rows(table)]
     widths = [max(len(line) for row in cells if i < len(row) for line in row[i]) for i in range(max(map(len, cells), default=0))]
@@ -197,6 +211,10 @@ def render(element: Element) -> str:
             page.write(node.attributes.get("alt", ""))
         elif node.tag == "table":
             page.end_line(gap=True)
+            if loose := render(_outside_cells(node)):
+                for line in loose.split("\n"):
+                    page.put(line)
+                page.gap = True
             for child in node.children:
                 if isinstance(child, Element) and child.tag == "caption" and child.visible():
                     page.put(render(child))
