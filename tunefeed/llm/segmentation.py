@@ -37,6 +37,10 @@ PARTS = re.compile(r" *[^\W\d_]+| *[^ \n\w]+| *[\d_]+| +|\n| *\w")
 BYTE_SCORE = -100_000.0
 
 
+# Texts whose results are handed on together, which bounds a worker's memory.
+TEXTS_AT_A_TIME = 256
+
+
 class Segmentation(NamedTuple):
     score: float
     ids: bytes  # unsigned 32-bit integers
@@ -45,7 +49,7 @@ class Segmentation(NamedTuple):
 class PieceModel:
     """The pieces and scores of a SentencePiece model file."""
 
-    def __init__(self, path: str, remembered: int = 300_000):
+    def __init__(self, path: str, remembered: int = 150_000):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
@@ -145,7 +149,9 @@ def segmentations(text: Column, model_path: str, n: int) -> Column:
     def segment(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = PieceModel(model_path)
         for texts in batches:
-            yield texts.map(lambda t: [s._asdict() for s in model.segment(t or "", n)])
+            for at in range(0, len(texts), TEXTS_AT_A_TIME):
+                some = texts.iloc[at : at + TEXTS_AT_A_TIME]
+                yield some.map(lambda t: [s._asdict() for s in model.segment(t or "", n)])
 
     return segment(text)
 
@@ -157,6 +163,7 @@ def spelled_text(ids: Column, model_path: str) -> Column:
     def spell(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = PieceModel(model_path)
         for rows in batches:
-            yield rows.map(lambda r: None if r is None else model.text(r))
+            for at in range(0, len(rows), TEXTS_AT_A_TIME):
+                yield rows.iloc[at : at + TEXTS_AT_A_TIME].map(lambda r: None if r is None else model.text(r))
 
     return spell(ids)
