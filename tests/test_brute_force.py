@@ -206,7 +206,7 @@ def test_near_duplicate_edges_on_made_up_titles(spark):
         "é", "e", "ée",
     ]
     forms = spark.createDataFrame([("g", t) for t in titles], "grp string, form string")
-    edges = one_edit_edges(forms, "grp", "form", short_limit=128).collect()
+    edges = one_edit_edges(forms, "grp", "form").collect()
     got = B.components(titles, [(r["src"], r["dst"]) for r in edges])
     want = B.components(titles, [(a, b) for a in titles for b in titles if a < b and B.within_one_edit(a, b)])
     assert got == want

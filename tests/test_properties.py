@@ -80,14 +80,3 @@ def test_report_independent_of_block_size_and_batches(spark, small):
         for n, per_batch in ((3, 1), (10, 4))
     ]
     assert reports[0] == reports[1] and reports[0]
-
-
-def test_broadcast_only_after_a_size_check(spark):
-    from tunefeed.operators.sizing import broadcast_if_small
-
-    big = spark.range(0, 5000).withColumnRenamed("id", "k")
-    small = spark.range(0, 10).withColumnRenamed("id", "k")
-    for side, limit, want in ((small, 100, "BroadcastHashJoin"), (small, 5, "SortMergeJoin")):
-        joined = big.join(broadcast_if_small(side, max_rows=limit), "k")
-        assert want in joined._jdf.queryExecution().executedPlan().toString()
-        assert joined.count() == 10

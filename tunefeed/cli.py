@@ -5,13 +5,15 @@
                                --checkpoint s3a://warehouse/_checkpoints/main --stream-id main
     python -m tunefeed report  --table songs --location s3a://warehouse/songs
 
-``--brokers`` with ``--topic`` uses Kafka instead of a file topic. With
-spark-submit, pass this module as the application.
+``--brokers`` with ``--topic`` uses Kafka instead of a file topic. ``--hive``,
+``--endpoint`` and ``--virtual-host-style`` go before the command and set up the
+session. With spark-submit, pass this module as the application.
 """
 
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from tunefeed.config import BLOCK_RECORDS, DEFAULT_TOPIC, REPORT_CUTOFF
 from tunefeed.operators import reports as REP
 from tunefeed.operators.records import topic_records
-from tunefeed.session import build_session
+from tunefeed.session import build_session, object_store_settings
 from tunefeed.sources import objects as O
 from tunefeed.sources.publisher import PUBLISH_LOG_SCHEMA, BlockPublisher
 from tunefeed.sources.song_table import SongTable
@@ -41,10 +43,7 @@ def bucket_objects(spark: SparkSession, bucket: str) -> tuple[DataFrame, DataFra
         "object_key",
         F.concat_ws("-", F.col("size_bytes").cast("string"), F.unix_micros("last_modified").cast("string")).alias("etag"),
     )
-    paths = [r["object_key"] for r in listing.select("object_key").collect()]
-    if not paths:
-        return objects, spark.createDataFrame([], "object_id BIGINT, line_no BIGINT")
-    records = O.read_csv_objects(spark, paths).select(
+    records = O.read_csv_folder(spark, bucket).select(
         F.xxhash64("object_key").alias("object_id"), F.col("record_no").alias("line_no"),
         "theme", "title", "artist", "year", "spotify_url",
     )
@@ -81,18 +80,21 @@ def ingest(spark: SparkSession, args) -> None:
 def report(spark: SparkSession, args) -> None:
     """Print songs per year below the cutoff over the registered partitions."""
     table = SongTable(spark, args.table, args.location)
-    table.create()
-    REP.print_lines(REP.report_lines(REP.songs_per_year_before(table.read(), args.cutoff)))
+    table.open()
+    REP.print_lines(REP.report_lines(table.songs_per_year_before(args.cutoff)))
 
 
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tunefeed", description="Song-records feed jobs on Spark.")
+    p.add_argument("--hive", action="store_true", help="keep tables in the Hive metastore that Spark is configured for")
+    p.add_argument("--endpoint", help="address of an S3-compatible store")
+    p.add_argument("--virtual-host-style", action="store_true", help="name buckets in the host, not in the path")
     sub = p.add_subparsers(dest="command", required=True)
 
     def topic_args(s):
         s.add_argument("--topic-path", help="folder of a file topic")
         s.add_argument("--brokers", help="Kafka bootstrap servers (instead of a file topic)")
-        s.add_argument("--topic", default=DEFAULT_TOPIC)
+        s.add_argument("--topic", default=os.environ.get("KAFKA_TOPIC", DEFAULT_TOPIC), help="default: $KAFKA_TOPIC")
 
     s = sub.add_parser("publish", help="publish new or changed CSV objects as blocks")
     s.add_argument("--bucket", required=True)
@@ -123,7 +125,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
     args = parser().parse_args(argv)
     if args.command in ("publish", "ingest") and not (args.topic_path or args.brokers):
         raise SystemExit("give --topic-path or --brokers")
-    session = spark or build_session(app_name=f"tunefeed-{args.command}")
+    store = object_store_settings(args.endpoint, path_style=not args.virtual_host_style)
+    session = spark or build_session(app_name=f"tunefeed-{args.command}", hive=args.hive, **store)
     {"publish": publish, "ingest": ingest, "report": report}[args.command](session, args)
 
 

@@ -22,6 +22,18 @@ from tunefeed.config import RAW_SONG_SCHEMA
 CSV_READ_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
+# A quoted field that closes, with whatever stands before the next comma; a
+# quoted field that never closes; a field without an opening quote.
+_QUOTED = '"[^"]*+(?:""[^"]*+)*+"[^,]*+'
+_OPEN = '"[^"]*+(?:""[^"]*+)*+$'
+_PLAIN = '[^",][^,]*+|'
+
+# The first five fields of a line, and a line whose last of up to five fields
+# is nothing but an opening quote.
+_FIVE_FIELDS = f"(?s)^(?:(?:{_QUOTED}|{_OPEN}|{_PLAIN})(?:,|$)){{1,5}}"
+_LONE_QUOTE = f'(?s)^((?:(?:{_QUOTED}|{_PLAIN}),){{0,4}})"$'
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -33,8 +45,13 @@ def parse_csv(line: Column | str, schema: str = RAW_SONG_SCHEMA) -> Column:
     ``operators.records.parse_lines``) rather than selecting its fields one
     by one: the optimizer would otherwise copy the parser into every
     projection and filter that reads a field.
+
+    The line is cut after its fifth field first, as Spark's reader refuses
+    very wide lines, and a lone opening quote at its end counts as empty.
     """
-    return F.from_csv(_col(line), schema, CSV_READ_OPTIONS)
+    fields = F.regexp_extract(_col(line), _FIVE_FIELDS, 0)
+    fields = F.when(fields.endswith('"'), F.regexp_replace(fields, _LONE_QUOTE, "$1")).otherwise(fields)
+    return F.from_csv(fields, schema, CSV_READ_OPTIONS)
 
 
 def csv_field(c: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tunefeed.functions.text import trim_space
 
 # A track id is exactly 22 ASCII letters or digits.
-TRACK_ID_PATTERN = "^[A-Za-z0-9]{22}$"
+TRACK_ID_PATTERN = r"^[A-Za-z0-9]{22}\z"
 # Prefix of the URI form of a track link.
 TRACK_URI_PREFIX = "listen:track:"
 

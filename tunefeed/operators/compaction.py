@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tunefeed.sources.song_table import SongTable
+from tunefeed.sources.tables import literal_path
 
 # A partition's files are merged into size // (target * HEADROOM) files, so
 # uneven buckets still stay at or above the target.
@@ -48,22 +49,16 @@ def compact_partitions(table: SongTable, target_file_bytes: int) -> list[str]:
     if not plan:
         return []
     out = f"{table.location}/_compacted-{uuid.uuid4().hex[:12]}"
-    # One row per partition to rewrite: catalog metadata, broadcast safely.
-    parts = spark.createDataFrame(
-        [(i, loc, n) for i, _, loc, n in plan], "part_no INT, dir STRING, buckets INT"
-    )
-    lines = spark.read.text([loc for _, _, loc, _ in plan]).select(
-        "value",
-        F.regexp_extract(F.col("_metadata.file_path"), "^(.*)/[^/]*$", 1).alias("dir"),
-        F.monotonically_increasing_id().alias("_row"),
-    )
-    # File paths come back fully qualified; match on the folder's path part.
-    parts = parts.withColumn("dir", F.regexp_replace("dir", "^file:", ""))
-    lines = lines.withColumn("dir", F.regexp_replace("dir", "^file:", ""))
-    tagged = lines.join(F.broadcast(parts), "dir").withColumn(
-        "_bucket", F.pmod(F.xxhash64("_row", "value"), F.col("buckets"))
+    parts = spark.createDataFrame([(i, b, n) for i, b, _, n in plan], "part_no INT, batch_id STRING, buckets INT")
+    lines = spark.table(table.lines_name).join(parts, "batch_id")
+    tagged = lines.withColumn(
+        "_bucket", F.pmod(F.xxhash64(F.monotonically_increasing_id(), "value"), F.col("buckets"))
     )
     tagged.repartition("part_no", "_bucket").select("value", "part_no").write.partitionBy("part_no").text(out)
+    before = lines.groupBy("part_no").agg(F.count(F.lit(1)).alias("rows"))
+    after = spark.read.schema("value STRING, part_no INT").text(literal_path(out)).groupBy("part_no").agg(F.count(F.lit(1)).alias("now"))
+    if not before.join(after, "part_no", "full").where(~F.col("rows").eqNullSafe(F.col("now"))).isEmpty():
+        raise RuntimeError(f"compaction changed the number of rows; no partition was moved, see {out}")
     for i, batch_id, _, _ in plan:
         table.set_location(batch_id, f"{out}/part_no={i}")
     return [b for _, b, _, _ in plan]

@@ -53,7 +53,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .join(into.hint("merge"), "src")
             .select(F.col("from").alias("src"), F.col("into").alias("dst"))
         )
-    smallest = merged.groupBy("root").agg(F.min("node").alias("component"))
+    # Stored, so that adaptive execution can split the join when one component is huge.
+    smallest = checkpointed(merged.groupBy("root").agg(F.min("node").alias("component")))
     linked = merged.join(smallest.hint("merge"), "root").select("node", "component")
     return (
         nodes.select("node")

@@ -14,12 +14,9 @@ variant, its length and the deleted position:
   longer strings to the shorter one.
 
 Each key links its members through one of them, so edges grow with the
-number of keys, never with pairs. Short strings (up to ``SHORT_LIMIT``
-characters) hash each variant in the JVM. For longer strings, building
-every variant would cost the square of the length, so a vectorized pandas
-UDF derives all variant hashes from prefix and suffix sums of a polynomial
-hash in linear time. The two schemes overlap at length ``SHORT_LIMIT``, so
-every pair is covered by one of them.
+number of keys, never with pairs. Building every variant would cost the square
+of a string's length, so a vectorized pandas UDF derives all variant hashes
+from prefix and suffix sums of a polynomial hash in linear time.
 
 Every candidate edge is re-checked with an exact edit distance, so a hash
 collision can only drop an edge, never add a wrong one.
@@ -29,40 +26,15 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from tunefeed.operators.sizing import broadcast_if_small
 from tunefeed.session import checkpointed
 
-# Strings up to this length are matched through deletion variants.
-SHORT_LIMIT = 128
-
-
-def _without(form: Column, i: Column) -> Column:
-    """``form`` with its i-th character (1-based) removed; i = 0 keeps it whole."""
-    rest = F.concat(F.substr(form, F.lit(1), i - 1), F.substr(form, i + 1, F.length(form)))
-    return F.when(i == 0, form).otherwise(rest)
-
-
-def deletion_keys(forms: DataFrame, group: str, form: str, ident: str = "_id") -> DataFrame:
-    """(group, id, pos, h1, h2): one row per one-deletion variant of each form.
-
-    Only two independent hashes of each variant are kept, and the form is
-    referred to by its id, so key rows stay small however long the form.
-    """
-    f = F.col(form)
-    variants = F.transform(F.sequence(F.lit(0), F.length(f)), lambda i: _without(f, i))
-    keyed = F.transform(
-        variants,
-        lambda v, i: F.struct(i.alias("pos"), F.xxhash64(v).alias("h1"), F.hash(v).cast("long").alias("h2")),
-    )
-    return forms.select(group, ident, F.inline(keyed))
-
 
 def _linked(keys: DataFrame, group: str, ident: str = "_id") -> DataFrame:
-    """Edges (group, src, dst) of form ids from one scheme's deletion keys.
+    """Edges (group, src, dst) of form ids from their deletion keys.
 
     Substitutions: rows sharing (variant, position) link to the smallest id
     among them. Insertions: rows whose variant is another whole form link to
@@ -138,10 +110,11 @@ def _variant_hash_udf():
     return F.pandas_udf(hash_all, ArrayType(LongType()))
 
 
-def long_deletion_keys(forms: DataFrame, group: str, form: str, ident: str = "_id") -> DataFrame:
-    """(group, id, pos, h1, h2) for long forms, keyed by rolling hashes.
+def deletion_keys(forms: DataFrame, group: str, form: str, ident: str = "_id") -> DataFrame:
+    """(group, id, pos, h1, h2): one row per one-deletion variant of each form.
 
-    h1 carries the variant's length so that the key spaces of different
+    Only hashes of a variant are kept, so key rows stay small however long the
+    form. ``pos`` is the deleted character, 0 for the whole form; h1 carries the variant's length so that the key spaces of different
     lengths never meet; h2 is the 62-bit polynomial hash.
     """
     hashed = forms.select(
@@ -152,7 +125,7 @@ def long_deletion_keys(forms: DataFrame, group: str, form: str, ident: str = "_i
     return hashed.select(group, ident, F.col("pos").cast("int").alias("pos"), length.cast("long").alias("h1"), "h2")
 
 
-def one_edit_edges(forms: DataFrame, group: str, form: str, short_limit: int = SHORT_LIMIT) -> DataFrame:
+def one_edit_edges(forms: DataFrame, group: str, form: str) -> DataFrame:
     """Edges (group, src, dst) between forms of a group at edit distance one.
 
     Not every such pair becomes an edge, but every pair is connected through
@@ -161,13 +134,8 @@ def one_edit_edges(forms: DataFrame, group: str, form: str, short_limit: int = S
     (group, form) while keys are matched.
     """
     ided = forms.select(group, form, F.xxhash64(group, form).alias("_id"))
-    length = F.length(form)
-    short = _linked(deletion_keys(ided.where(length <= short_limit), group, form), group)
-    long = _linked(long_deletion_keys(ided.where(length >= short_limit), group, form), group)
-    # Candidate links are usually few (near duplicates are rare), but nothing
-    # bounds them: store them once, then broadcast them only if the count says
-    # they are small.
-    ids = broadcast_if_small(checkpointed(short.unionByName(long).distinct()))
+    # Stored once, so that the joins below are planned from their measured size.
+    ids = checkpointed(_linked(deletion_keys(ided, group, form), group).distinct())
     src = ided.select(group, F.col("_id").alias("src"), F.col(form).alias("src_form"))
     dst = ided.select(group, F.col("_id").alias("dst"), F.col(form).alias("dst_form"))
     edges = ids.join(src, [group, "src"]).join(dst, [group, "dst"]).select(

@@ -9,6 +9,7 @@ never from code; see ``tunefeed.session.object_store_settings``.
 from __future__ import annotations
 
 import datetime
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,9 @@ def _fresh_table(spark: SparkSession, job: str) -> SongTable:
 
 
 def _batch_label() -> str:
-    return "load-" + datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    """Time of the load and a random part, so that no two loads share a directory."""
+    now = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"load-{now}-{uuid.uuid4().hex[:8]}"
 
 
 def write_batch_text(

@@ -19,9 +19,17 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "tunefeed", **conf: str) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+def build_session(
+    master: str | None = None, app_name: str = "tunefeed", hive: bool = False, **conf: str
+) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings.
+
+    With ``hive``, tables live in the Hive metastore that Spark is configured
+    for and outlast the process.
+    """
     builder = SparkSession.builder.appName(app_name)
+    if hive:
+        builder = builder.enableHiveSupport()
     if master:
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **conf}.items():

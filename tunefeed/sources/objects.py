@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tunefeed.config import CSV_FIELDS, RAW_SONG_SCHEMA
 from tunefeed.functions.csvline import CSV_READ_OPTIONS
 from tunefeed.operators.ranking import position_in_key
+from tunefeed.sources.tables import literal_path
 
 
 # Columns of Spark's binary-file source; a stream must be given them.
@@ -81,25 +82,31 @@ def list_bucket(spark: SparkSession, uri: str, pattern: str = "*") -> DataFrame:
     )
 
 
-def stream_new_objects(spark: SparkSession, uri: str, pattern: str = "*.csv") -> DataFrame:
-    """A stream of files as they appear under ``uri``; with a checkpoint, a
-    restarted stream lists only files it has not seen."""
+def stream_new_objects(spark: SparkSession, uri: str) -> DataFrame:
+    """A stream of CSV files (``.csv`` in any case) as they appear under ``uri``;
+    with a checkpoint, a restarted stream lists only files it has not seen."""
     files = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
-        .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "true")
         .load(uri)
     )
-    return files.select(
+    listing = files.select(
         F.col("path").alias("object_key"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("last_modified"),
     )
+    return csv_objects(listing)
+
+
+def read_csv_folder(spark: SparkSession, uri: str) -> DataFrame:
+    """Read all CSV objects under ``uri`` (``.csv`` in any case), as ``read_csv_objects`` does."""
+    options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
+    return read_csv_objects(spark, literal_path(uri), **options)
 
 
 def read_csv_objects(
-    spark: SparkSession, paths: str | list[str], header: bool = True, multi_line: bool = True
+    spark: SparkSession, paths: str | list[str], header: bool = True, multi_line: bool = True, **options: str
 ) -> DataFrame:
     """Read CSV objects with the fixed five-field string schema.
 
@@ -116,6 +123,7 @@ def read_csv_objects(
         .option("multiLine", str(multi_line).lower())
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .options(**options)
     )
     df = reader.csv(paths).select(
         "*",

@@ -3,6 +3,8 @@ Spark reads and writes (local, HDFS, s3a, ...)."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +20,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def file_uri(spark: SparkSession, path: str) -> str:
+    """The file's full address, written as Spark reports it in ``_metadata.file_path``."""
+    fs, hpath = _fs_and_path(spark, path)
+    return re.sub("^file:/+", "file:/", fs.makeQualified(hpath).toUri().toString())
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path``; empty when it does not exist."""
     fs, hpath = _fs_and_path(spark, path)

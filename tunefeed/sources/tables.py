@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Tables of the feed and what each holds.
@@ -20,6 +22,24 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def literal_path(path: str) -> str:
+    """``path`` with the characters escaped that readers take for patterns."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
+def read_table_stream(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """One feed table as a stream, whether it is a single file or a folder.
+
+    The path is a pattern that matches only the table, because a stream over
+    a plain file path is refused and one over ``root`` would miss a folder's files.
+    Spark's file streams take brackets, braces and stars in a folder's name for
+    patterns and would read its files wrongly, so such a ``root`` is refused.
+    """
+    if literal_path(root) != root:
+        raise ValueError(f"a stream cannot read below {root!r}: its name holds pattern characters")
+    return spark.readStream.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parque[t]")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one feed table from ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    return spark.read.parquet(literal_path(table_path(root, name)))

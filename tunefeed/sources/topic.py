@@ -70,19 +70,15 @@ def read_file_topic_stream(
     topic: str | None = DEFAULT_TOPIC,
     max_files_per_trigger: int | None = None,
     schema: str = TOPIC_SCHEMA,
-    file_pattern: str | None = None,
 ) -> DataFrame:
     """A file topic (a folder of Parquet files) as a stream.
 
     With a checkpoint each file is read once, so a restart continues with
-    the files it has not processed. ``file_pattern`` limits the folder to
-    matching file names.
+    the files it has not processed.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     df = reader.parquet(path)
     return df.where(F.col("topic") == topic) if topic else df
 
@@ -104,10 +100,12 @@ def assign_partitions_and_offsets(
 
     Messages with the same key go to one partition (a hash of the key), and
     within a key they take consecutive offsets in the order of ``seq``, the
-    message's 0-based position within its key (a block number). Offsets are
-    laid out key by key: a prefix sum over per-key message counts -- one row
-    per key, not per message -- gives each key its first offset, so no task
-    has to hold a whole partition or a whole key. ``next_offsets``
+    message's 0-based position within its key (a block number). Where messages
+    have an ``object_id``, ``seq`` counts within the object, and objects of
+    one key (uploads of the same file) follow each other. Offsets are laid out
+    key by key: a prefix sum over message counts -- one row per key and object,
+    not per message -- gives each its first offset, so no task has to hold a
+    whole partition or a whole key. ``next_offsets``
     (kafka_partition, next_offset) continues an existing topic; new
     partitions start at 0.
     """
@@ -115,19 +113,20 @@ def assign_partitions_and_offsets(
         "kafka_partition", F.pmod(F.xxhash64("msg_key"), F.lit(partitions)).cast("int")
     )
     within = F.col(seq)
-    per_key = keyed.groupBy("kafka_partition", "msg_key").agg(F.count(F.lit(1)).alias("_n"))
+    run = ["msg_key", *(["object_id"] if "object_id" in messages.columns else [])]
+    per_key = keyed.groupBy("kafka_partition", *run).agg(F.count(F.lit(1)).alias("_n"))
     key_start = per_key.withColumn(
         "_key_start",
         F.coalesce(
             F.sum("_n").over(
                 Window.partitionBy("kafka_partition")
-                .orderBy("msg_key")
+                .orderBy(*run)
                 .rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0),
         ),
     ).drop("_n")
-    placed = keyed.withColumn("_within", within).join(key_start, ["kafka_partition", "msg_key"])
+    placed = keyed.withColumn("_within", within).join(key_start, ["kafka_partition", *run])
     if next_offsets is not None:
         placed = placed.join(next_offsets, "kafka_partition", "left")
     else:
@@ -171,9 +170,9 @@ def write_file_topic(
         F.col("msg_key").cast("binary").alias("msg_key"), F.col("value").cast("binary").alias("value"),
         F.col("headers") if "headers" in messages.columns else F.lit(None).cast(HEADERS_TYPE).alias("headers"),
     )
-    out.repartition("kafka_partition").sortWithinPartitions("kafka_partition", "msg_offset").write.mode(
-        "append"
-    ).parquet(path)
+    # Ranges of offsets, so that write tasks grow with the data and not with the partitions.
+    by_offset = out.repartitionByRange("kafka_partition", "msg_offset")
+    by_offset.sortWithinPartitions("kafka_partition", "msg_offset").write.mode("append").parquet(path)
 
 
 def write_kafka(messages: DataFrame, brokers: str, topic: str = DEFAULT_TOPIC, seq: str = "block_no") -> None:

@@ -20,6 +20,8 @@ from tunefeed.functions.years import current_year
 from tunefeed.operators import records as R
 from tunefeed.sources.objects import is_csv_key, read_csv_objects
 from tunefeed.sources.song_table import SongTable
+from tunefeed.sources.storage import file_uri
+from tunefeed.sources.tables import literal_path
 
 LISTING_SCHEMA = (
     "object_id BIGINT, bucket STRING, object_key STRING, size_bytes BIGINT, "
@@ -112,13 +114,14 @@ def records_from_objects(spark: SparkSession, uri_template: str = "s3a://{bucket
         rows = objects.select("object_id", "bucket", "object_key").collect()
         if not rows:
             return spark.createDataFrame([], "object_id BIGINT, line_no BIGINT, " + RAW_SONG_SCHEMA)
-        paths = {uri_template.format(bucket=r["bucket"], key=r["object_key"]): r["object_id"] for r in rows}
-        ids = spark.createDataFrame(list(paths.items()), "path STRING, object_id BIGINT")
-        records = read_csv_objects(spark, list(paths))
-        # Spark reports paths fully qualified; match on the path part.
-        strip = lambda c: F.regexp_replace(c, "^file:", "")
-        return records.withColumn("path", strip(F.col("object_key"))).join(
-            ids.withColumn("path", strip(F.col("path"))), "path"
-        ).select("object_id", F.col("record_no").alias("line_no"), *CSV_FIELDS)
+        paths = [uri_template.format(bucket=r["bucket"], key=r["object_key"]) for r in rows]
+        ids = spark.createDataFrame(
+            [(file_uri(spark, path), r["object_id"]) for path, r in zip(paths, rows)],
+            "object_key STRING, object_id BIGINT",
+        )
+        records = read_csv_objects(spark, [literal_path(path) for path in sorted(set(paths))])
+        return records.join(ids, "object_key").select(
+            "object_id", F.col("record_no").alias("line_no"), *CSV_FIELDS
+        )
 
     return read
