@@ -1,14 +1,15 @@
 """N-best segmentation of texts into the pieces of a SentencePiece model.
 
 All ways to spell a text with the model's pieces form a lattice. A forward
-Viterbi pass finds the best score up to every position. A backward A-star
-search then starts at the end and uses those scores as its estimate of what is
-left; as they are exact, it meets the segmentations in order, best first.
+Viterbi pass finds the best score up to every position. For alternatives, a
+backward A-star search starts at the end and uses those scores as its estimate
+of what is left; as they are exact, it meets the segmentations in order, best
+first.
 
 No piece reaches across the boundary between a word and what follows it, so
-the search runs word by word, and words seen before are remembered. The n best
+both run word by word, and words seen before are remembered. The n best
 segmentations of a text differ from its best one in at most n-1 words, namely
-those whose second choice costs least.
+those whose second choice costs least; only these are searched for alternatives.
 """
 
 from __future__ import annotations
@@ -64,7 +65,7 @@ class PieceModel:
         joined = re.compile(rf"[^{SPACE}]{SPACE}|\n|[^\W\d_][\W\d_]|(?![{SPACE}])[\W\d_][^\W\d_]")
         crossing = [re.escape(piece.replace(SPACE, " ")) for piece in self.pieces if joined.search(piece)]
         self.crossing = re.compile(f"(?=({'|'.join(crossing)}))") if crossing else None
-        self.best_of_part = lru_cache(maxsize=remembered)(self.search)
+        self.best_of_part = lru_cache(maxsize=remembered)(self.viterbi)
 
     def parts(self, text: str) -> list[str]:
         """``text`` cut where no piece of the model reaches across."""
@@ -77,6 +78,40 @@ class PieceModel:
             del cuts[bisect_right(cuts, start) : bisect_left(cuts, end)]
         return [text[i:j] for i, j in pairwise(cuts)]
 
+    def spelled(self, character: str) -> tuple[float, bytes]:
+        """Score and ids of a character that no piece has, as its bytes."""
+        code = character.replace("\0", SPACE).encode("utf-8", "replace")
+        return BYTE_SCORE * len(code), array("I", [self.byte_ids[b] for b in code]).tobytes()
+
+    def viterbi(self, part: str) -> tuple[float, bytes, float]:
+        """Score and ids of the best segmentation of ``part``, and what the second best costs."""
+        text = part.replace(SPACE, "\0").replace(" ", SPACE)
+        size, opening = len(text), self.openings.get
+        best, second, last = [-inf] * (size + 1), [-inf] * (size + 1), [(0, b"")] * (size + 1)
+        best[0] = 0.0
+        for start in range(size):
+            before, behind = best[start], second[start]
+            for end in range(start + 1, size + 1):
+                if (piece := opening(text[start:end], False)) is False:
+                    if end > start + 1:
+                        break
+                    piece = self.spelled(text[start])
+                elif piece is None:
+                    if end > start + 1 or text[start] in self.pieces:
+                        continue
+                    piece = self.spelled(text[start])
+                score = before + piece[0]
+                if score > best[end]:
+                    second[end] = max(best[end], behind + piece[0])
+                    best[end], last[end] = score, (start, piece[1])
+                elif score > second[end]:
+                    second[end] = score
+        ids, at = [], size
+        while at:
+            at, piece_ids = last[at]
+            ids.append(piece_ids)
+        return best[size], b"".join(reversed(ids)), best[size] - second[size]
+
     def search(self, part: str, n: int) -> list[Segmentation]:
         """The ``n`` best segmentations of ``part`` (fewer if there are fewer)."""
         text = part.replace(SPACE, "\0").replace(" ", SPACE)
@@ -93,10 +128,9 @@ class PieceModel:
                     if reached + piece[0] > ahead[end]:
                         ahead[end] = reached + piece[0]
             if text[start] not in self.pieces:
-                spelled = text[start].replace("\0", SPACE).encode("utf-8", "replace")
-                score = BYTE_SCORE * len(spelled)
-                into[start + 1].append((start, (score, array("I", [self.byte_ids[b] for b in spelled]).tobytes())))
-                ahead[start + 1] = max(ahead[start + 1], reached + score)
+                piece = self.spelled(text[start])
+                into[start + 1].append((start, piece))
+                ahead[start + 1] = max(ahead[start + 1], reached + piece[0])
         found, order = [], 0
         paths = [(-ahead[size], order, size, 0.0, b"")]
         while paths and len(found) < n:
@@ -111,12 +145,14 @@ class PieceModel:
 
     def segment(self, text: str, n: int) -> list[Segmentation]:
         """The ``n`` best segmentations of a text, which starts as if after a space."""
-        choices = [self.best_of_part(part, n) for part in self.parts(" " + text)]
-        best = [options[0].ids for options in choices]
-        total = sum([options[0].score for options in choices])
-        open_parts = nsmallest(
-            n - 1, [(options[0].score - options[1].score, i) for i, options in enumerate(choices) if len(options) > 1]
-        )
+        parts = self.parts(" " + text)
+        found = [self.best_of_part(part) for part in parts]
+        total = sum([score for score, _, _ in found])
+        open_parts = nsmallest(n - 1, [(loss, i) for i, (_, _, loss) in enumerate(found) if loss < inf])
+        choices = {i: self.search(parts[i], n) for _, i in open_parts}
+        best = [ids for _, ids, _ in found]
+        for i, options in choices.items():
+            best[i] = options[0].ids
         # The n cheapest ways to depart from the best choice in these parts.
         ways: list[tuple[float, tuple]] = [(0.0, ())]
         for _, i in open_parts:
