@@ -64,7 +64,7 @@ def test_listing_stream_sees_each_object_once(spark):
 
     def run():
         q = (
-            O.stream_new_objects(spark, bucket, pattern="*.[cC][sS][vV]")
+            O.stream_new_objects(spark, bucket)
             .writeStream.format("parquet")
             .option("path", f"{base}/seen")
             .option("checkpointLocation", f"{base}/cp")
