@@ -6,12 +6,15 @@
    smallest and the largest value are kept, which halves the hashing a
    signature of this length needs. Groups of values (bands) become keys;
    classes that share a key are candidates.
-3. Within a key, every class is paired with the few classes that share most
-   keys with others. The original of a family of edited copies resembles all
-   of them while they may differ from each other, so it is what the copies
-   must be compared with. Pairs grow with the rows of a key, not their square.
+3. Within a key, every class is first paired with the few classes that share
+   most keys with others (hubs). The original of a family of edited copies
+   resembles all of them while they may differ from each other, so this links
+   most families with few pairs.
 4. Pairs are confirmed on the full shingle sets, and confirmed links are closed
    into components.
+5. Where a key still holds several components, the classes not yet compared are
+   paired across components. A pair is left out only if it cannot reach the
+   threshold: by its sizes, or because the rarest shingles of the two differ.
 """
 
 from __future__ import annotations
@@ -91,19 +94,22 @@ def signed_documents(docs: DataFrame, id_col: str, text_col: str, bands: int, ro
     )
 
 
-def candidate_pairs(keyed: DataFrame, partners: int) -> DataFrame:
-    """(a, b) with a < b, from rows (id, key): ids that share a key with one of
-    the key's ``partners`` best connected ids."""
+def shared_keys(keyed: DataFrame) -> DataFrame:
+    """The rows (id, key) whose key has several ids, with the ``size`` of the key."""
     sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
-    shared = stored(keyed.join(sizes, "key"), "shared-keys")
+    return stored(keyed.join(sizes, "key"), "shared-keys")
+
+
+def key_hubs(shared: DataFrame, partners: int) -> DataFrame:
+    """(key, hub): the ``partners`` best connected ids of every key."""
     reach = shared.groupBy("id").agg(F.sum("size").alias("reach"))
     best_first = Window.partitionBy("key").orderBy(F.desc("reach"), "id")
-    hubs = (
-        shared.join(reach, "id")
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= partners)
-        .select("key", F.col("id").alias("hub"))
-    )
+    ranked = shared.join(reach, "id").withColumn("rank", F.row_number().over(best_first))
+    return stored(ranked.where(F.col("rank") <= partners).select("key", F.col("id").alias("hub")), "hubs")
+
+
+def hub_pairs(shared: DataFrame, hubs: DataFrame) -> DataFrame:
+    """(a, b) with a < b: every id with the hubs of its keys."""
     return (
         shared.join(hubs, "key")
         .where(F.col("id") != F.col("hub"))
@@ -112,13 +118,85 @@ def candidate_pairs(keyed: DataFrame, partners: int) -> DataFrame:
     )
 
 
-def confirmed_links(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets overlap by ``percent`` of their union or more."""
+def uncompared(shared: DataFrame, hubs: DataFrame, components: DataFrame) -> DataFrame:
+    """(id, component) of the ids that share a key with an id of another
+    component while neither is a hub of that key."""
+    others = (
+        shared.join(hubs.withColumnRenamed("hub", "id").hint("merge"), ["key", "id"], "left_anti")
+        .join(components.withColumnRenamed("node", "id").hint("merge"), "id")
+        .select("key", "id", "component")
+    )
+    split = others.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    split = split.where(F.col("least") != F.col("most")).select("key")
+    return others.join(split.hint("merge"), "key", "left_semi").select("id", "component").distinct()
+
+
+def pairs_across(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b) with a < b: all pairs of ``members`` (id, component) from different
+    components that can overlap by ``percent`` of their union, and some that do not.
+
+    A set of n shingles must share ``percent`` of n with its partner. So if its
+    shingles are put in an order that all sets follow, two partners meet in what
+    comes before the last ``percent``. Shingles that only one component has come
+    first, then the rare ones: they bring the fewest pairs.
+    """
+
+    @F.pandas_udf("array<long>")
+    def hashes(shingles: pd.Series) -> pd.Series:
+        return shingles.map(lambda s: np.frombuffer(s, np.int64))
+
+    held = members.join(sets.hint("merge"), "id").select(
+        "id", "component", (F.octet_length("shingles") / 8).cast("long").alias("n"), F.explode(hashes("shingles")).alias("shingle")
+    )
+    crossing = held.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("sets"), F.min("component").alias("least"), F.max("component").alias("most")
+    )
+    crossing = crossing.where(F.col("least") != F.col("most")).select("shingle", "sets")
+    of_id = Window.partitionBy("id")
+    needed = F.ceil(F.col("n") * percent / 100)
+    early = stored(
+        held.join(crossing.hint("merge"), "shingle")
+        .withColumn("rank", F.row_number().over(of_id.orderBy("sets", "shingle")))
+        .withColumn("crossing", F.count(F.lit(1)).over(of_id))
+        .where(F.col("rank") <= F.col("crossing") - needed + 1)
+        .select("shingle", "id", "component", "n"),
+        "rare-shingles",
+    )
+    # Pairs have a side outside the shingle's largest component, so that component is never set against itself.
+    by_component = early.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("ids"))
+    largest = by_component.groupBy("shingle").agg(F.max_by("component", F.struct("ids", "component")).alias("largest"))
+    left = (
+        early.join(largest.hint("merge"), "shingle")
+        .where(F.col("component") != F.col("largest"))
+        .select("shingle", F.col("id").alias("x"), F.col("component").alias("of_x"), F.col("n").alias("n_x"))
+    )
+    fits = (100 * F.least("n", "n_x") >= percent * F.greatest("n", "n_x")) & (F.col("component") != F.col("of_x"))
+    return (
+        left.join(early.hint("merge"), "shingle")
+        .where(fits)
+        .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b"))
+        .distinct()
+    )
+
+
+def shingle_sets(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, shingles) of the documents in ``ids``."""
 
     @F.pandas_udf("binary")
     def full_set(text: pd.Series) -> pd.Series:
         return text.map(lambda t: shingle_set(t).tobytes())
 
+    return stored(
+        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+        .join(ids.hint("merge"), "id", "left_semi")
+        .select("id", full_set("text").alias("shingles")),
+        "shingle-sets",
+    )
+
+
+def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(src, dst): the pairs whose full shingle sets overlap by ``percent`` of their union or more."""
+
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         def test(a: bytes, b: bytes) -> bool:
@@ -128,16 +206,10 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: st
 
         return pd.Series([test(a, b) for a, b in zip(left, right)], dtype=bool)
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        .join(needed.hint("merge"), "id", "left_semi")
-        .select("id", full_set("text").alias("shingles")),
-        "shingle-sets",
-    )
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
+    linked = pairs.join(left, "a").join(right, "b").where(similar("left", "right"))
+    return stored(linked.select(F.col("a").alias("src"), F.col("b").alias("dst")), "links")
 
 
 def near_duplicates(
@@ -155,7 +227,9 @@ def near_duplicates(
 
     Two documents are linked when their shingle sets overlap by ``percent`` of
     their union or more. With the default bands, a pair right at 75 % shares a
-    key with probability 0.9998. Texts without words are linked with nothing.
+    key with probability 0.9998, and all pairs that share a key count, however many
+    do. ``partners`` sets how many hubs a key has, which changes the work but not
+    the result. Texts without words are linked with nothing.
     Rows without an id are left out; ids must be unique. Other columns of
     ``docs`` are not read.
     """
@@ -165,11 +239,19 @@ def near_duplicates(
     classes = stored(
         worded.groupBy("set_hash").agg(F.min("id").alias("id"), F.any_value("keys").alias("keys")), "classes"
     )
-    pairs = stored(candidate_pairs(classes.select("id", F.explode("keys").alias("key")), partners), "pairs")
-    links = confirmed_links(pairs, docs, id_col, text_col, percent)
-    components = connected_components(
-        classes.select(F.col("id").alias("node")), links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    )
+    nodes = classes.select(F.col("id").alias("node"))
+    shared = shared_keys(classes.select("id", F.explode("keys").alias("key")))
+    hubs = key_hubs(shared, partners)
+    pairs = stored(hub_pairs(shared, hubs), "pairs")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    links = confirmed_links(pairs, shingle_sets(docs, paired, id_col, text_col), percent)
+    components = connected_components(nodes, links)
+    members = stored(uncompared(shared, hubs, components), "uncompared")
+    if not members.isEmpty():
+        sets = shingle_sets(docs, members, id_col, text_col)
+        more = confirmed_links(stored(pairs_across(members, sets, percent), "pairs"), sets, percent)
+        if not more.isEmpty():
+            components = connected_components(nodes, links.unionByName(more))
     by_class = classes.select("set_hash", "id").join(components.withColumnRenamed("node", "id"), "id")
     found = signed.select("id", "n_shingles", "set_hash").join(
         by_class.select("set_hash", F.col("component").alias("linked")), "set_hash", "left"
