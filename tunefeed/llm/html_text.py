@@ -46,6 +46,9 @@ IMPLIED_ENDS = {
     "option": ({"option"}, {"select"}),
 }
 
+# What may stand in a head; anything else ends it and belongs to the body.
+HEAD_CONTENT = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
+
 # Elements nested deeper than this become siblings, as in browsers.
 MAX_DEPTH = 200
 
@@ -84,9 +87,14 @@ def build_tree(html: str) -> Element:
             if open_elements[depth].tag in barriers:
                 return
 
+    def write(text: str) -> None:
+        if open_elements[-1].tag == "head" and text.strip():
+            open_elements.pop()
+        open_elements[-1].children.append(unescape(text))
+
     while tag := TAG.search(html, at):
         if tag.start() > at:
-            open_elements[-1].children.append(unescape(html[at : tag.start()]))
+            write(html[at : tag.start()])
         at = tag.end()
         if not tag[2]:
             continue
@@ -94,6 +102,8 @@ def build_tree(html: str) -> Element:
         if tag[1]:
             close({name}, {"table"} if name not in ("table", "html", "body") else set())
             continue
+        if open_elements[-1].tag == "head" and name not in HEAD_CONTENT:
+            open_elements.pop()
         if name in BLOCKS and name not in ("html", "body"):
             close({"p"}, {"table", "td", "th", "li", "button"})
         while name in ("tr", "thead", "tbody", "tfoot") and any(e.tag in ("td", "th") for e in open_elements[_last(open_elements, "table") :]):
@@ -102,6 +112,10 @@ def build_tree(html: str) -> Element:
             close({"tr"}, {"table"})
         if name in IMPLIED_ENDS:
             close(*IMPLIED_ENDS[name])
+        if name in ("td", "th") and open_elements[-1].tag in ("table", "thead", "tbody", "tfoot") and len(open_elements) < MAX_DEPTH:
+            row = Element("tr", {})
+            open_elements[-1].children.append(row)
+            open_elements.append(row)
         attributes = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(tag[3])} if tag[3].strip(" /") else {}
         element = Element(name, attributes)
         open_elements[-1].children.append(element)
@@ -113,7 +127,7 @@ def build_tree(html: str) -> Element:
         elif name not in VOID and not tag[3].endswith("/") and len(open_elements) < MAX_DEPTH:
             open_elements.append(element)
     if at < len(html):
-        open_elements[-1].children.append(unescape(html[at:]))
+        write(html[at:])
     return root
 
 
