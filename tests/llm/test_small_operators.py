@@ -102,6 +102,13 @@ def test_quality_counts_and_verdict(spark):
     assert assess_documents(docs.limit(0)).collect() == []
 
 
+def test_quality_of_scripts_without_case(spark):
+    lines = ["هذا الكتاب جديد وجميل جدا.", "هل قرأت هذا الكتاب الجديد اليوم؟", "यह किताब नई और बहुत सुंदर है।", "הספר הזה חדש ויפה מאוד מאוד."]
+    docs = spark.createDataFrame([(i, line) for i, line in enumerate([*lines, "THIS IS A LINE OF SHOUTING."])], DOCS)
+    found = {r.doc_id: r.clean_text for r in assess_documents(docs).collect()}
+    assert found == {**dict(enumerate(lines)), 4: ""}
+
+
 def test_fullest_combination_against_all_subsets():
     rng = np.random.default_rng(3)
     for _ in range(60):

@@ -19,6 +19,9 @@ BLANKS = r"\s+"
 # Characters that prose rarely holds: markup, separators, currency and percent signs.
 SYMBOLS = "#*$%&|<>"
 
+# What ends a sentence, in Latin and other scripts.
+CLOSING = ".!?…。．！？｡؟۔।॥։።፧፨။។៕།"
+
 # Phrases that mark a line as page furniture or legal text rather than prose.
 BOILERPLATE = (
     "all rights reserved",
@@ -85,9 +88,10 @@ def clean_lines(lines: Column, max_symbol_share: float = 0.03, boilerplate_lengt
 
     def reads_as_prose(line: Column) -> Column:
         size = F.length(line)
-        ends_well = F.right(F.rtrim(line), F.lit(2)).rlike(r"[.!?…]")
+        ends_well = F.right(F.rtrim(line), F.lit(2)).rlike(f"[{CLOSING}]")
         symbols = F.length(F.regexp_replace(line, f"[^{SYMBOLS}]+", ""))
-        shouting = (size > 20) & (line == F.upper(line))
+        # Lines in scripts without case equal their upper-case form, too.
+        shouting = (size > 20) & (line == F.upper(line)) & (line != F.lower(line))
         boilerplate = (size <= boilerplate_length) & F.lower(line).rlike("|".join(BOILERPLATE))
         return ends_well & ~shouting & (symbols <= max_symbol_share * size) & ~boilerplate
 
