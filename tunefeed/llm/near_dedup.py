@@ -138,7 +138,8 @@ def pairs_across(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     A set of n shingles must share ``percent`` of n with its partner. So if its
     shingles are put in an order that all sets follow, two partners meet in what
     comes before the last ``percent``. Shingles that only one component has come
-    first, then the rare ones: they bring the fewest pairs.
+    first, then the rare ones: they bring the fewest pairs. Where two partners
+    first meet, enough shingles must follow in both to reach the threshold.
     """
 
     @F.pandas_udf("array<long>")
@@ -159,7 +160,7 @@ def pairs_across(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         .withColumn("rank", F.row_number().over(of_id.orderBy("sets", "shingle")))
         .withColumn("crossing", F.count(F.lit(1)).over(of_id))
         .where(F.col("rank") <= F.col("crossing") - needed + 1)
-        .select("shingle", "id", "component", "n"),
+        .select("shingle", "id", "component", "n", (F.col("crossing") - F.col("rank") + 1).alias("ahead")),
         "rare-shingles",
     )
     # Pairs have a side outside the shingle's largest component, so that component is never set against itself.
@@ -168,12 +169,12 @@ def pairs_across(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     left = (
         early.join(largest.hint("merge"), "shingle")
         .where(F.col("component") != F.col("largest"))
-        .select("shingle", F.col("id").alias("x"), F.col("component").alias("of_x"), F.col("n").alias("n_x"))
+        .select("shingle", F.col("id").alias("x"), F.col("component").alias("of_x"), F.col("n").alias("n_x"), F.col("ahead").alias("ahead_x"))
     )
-    fits = (100 * F.least("n", "n_x") >= percent * F.greatest("n", "n_x")) & (F.col("component") != F.col("of_x"))
+    reachable = (100 + percent) * F.least("ahead", "ahead_x") >= percent * (F.col("n") + F.col("n_x"))
     return (
         left.join(early.hint("merge"), "shingle")
-        .where(fits)
+        .where(reachable & (F.col("component") != F.col("of_x")))
         .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b"))
         .distinct()
     )
