@@ -15,6 +15,7 @@ they are drawn again until all differ. All of it is SQL expressions.
 
 from __future__ import annotations
 
+import string
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -84,14 +85,20 @@ def normal_form(value: Column, kind: Column) -> Column:
     return F.when(kind.isin("phone", "card"), _digits(value)).when(kind == "name", value).otherwise(F.lower(value))
 
 
-def _reshaped(value: Column, draw: Column) -> Column:
-    """``value`` with letters and digits replaced by drawn ones, place by place."""
+def _reshaped(value: Column, kind: Column, draw: Column) -> Column:
+    """``value`` with letters and digits replaced by drawn ones, place by place.
+
+    Credentials get hexadecimal letters, all others the whole alphabet.
+    """
     digits = F.translate(draw, "abcdef", "012345")
     letters = F.translate(draw, "0123456789", "abcdefabcd")
 
     def put(c: Column, i: Column) -> Column:
         at = i % 64 + 1
-        letter = F.substr(letters, at, F.lit(1))
+        byte = F.conv(F.substr(draw, 2 * i % 63 + 1, F.lit(2)), 16, 10).cast("int")
+        letter = F.when(kind == "credential", F.substr(letters, at, F.lit(1))).otherwise(
+            F.substr(F.lit(string.ascii_lowercase), byte % 26 + 1, F.lit(1))
+        )
         return (
             F.when(c.rlike(r"\d"), F.substr(digits, at, F.lit(1)))
             .when(c.rlike(r"\p{Lu}"), F.upper(letter))
@@ -125,7 +132,10 @@ def _name(value: Column, draw: Column, attempt: Column) -> Column:
 def surrogate(value: Column, kind: Column, key: str, attempt: Column) -> Column:
     """The replacement of ``value`` at the given attempt."""
     draw = F.sha2(F.concat_ws("\0", F.lit(key), kind, normal_form(value, kind), attempt.cast("string")), 256)
-    shaped = _reshaped(value, draw)
+    shaped = _reshaped(value, kind, draw)
+    # Each new attempt makes the local part a letter longer, so that addresses never run out.
+    longer = F.translate(F.right(draw, attempt), string.digits, "ghijklmnop")
+    longer = F.when(value == F.upper(value), F.upper(longer)).otherwise(longer)
     octets = [(F.conv(F.substring(draw, 1 + 4 * i, 4), 16, 10).cast("int") % 254 + 1).cast("string") for i in range(4)]
     body = F.regexp_replace(shaped, r"\d$", "0")
     check = ((10 - luhn_sum(_digits(body)) % 10) % 10).cast("string")
@@ -137,7 +147,7 @@ def surrogate(value: Column, kind: Column, key: str, attempt: Column) -> Column:
         .when(kind == "card", F.regexp_replace(body, r"0$", check))
         .when(kind == "phone", F.concat(country, F.substr(shaped, F.length(country) + 1)))
         .when(kind == "credential", F.concat(opening, F.substr(shaped, F.length(opening) + 1)))
-        .when(kind == "email", F.concat(F.substr(shaped, F.lit(1), F.length(shaped) - F.length(ending)), ending))
+        .when(kind == "email", F.concat(longer, F.substr(shaped, F.lit(1), F.length(shaped) - F.length(ending)), ending))
         .when(kind == "name", _name(value, draw, attempt))
     )
 
