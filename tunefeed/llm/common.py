@@ -22,14 +22,14 @@ def ascii_lower(text: Column) -> Column:
     )
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     """``df`` written once as Parquet under the shared work folder and read back.
 
     Cuts the lineage: a later executor loss re-reads files instead of
     recomputing, and a costly result used twice is computed once.
     """
     path = work_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -20,9 +20,12 @@ from tunefeed.llm.near_dedup import near_duplicates
 from tunefeed.llm.packing import pack_pieces
 from tunefeed.llm.pii import replace_private_data
 from tunefeed.llm.quality import assess_documents
+from tunefeed.llm.ranked_search import best_documents
 from tunefeed.llm.segmentation import segmentations, spelled_text
 from tunefeed.llm.sharding import assign_shards
+from tunefeed.llm.token_alignment import aligned_documents, encoded_documents, token_pairs
 from tunefeed.llm.tokens import token_pieces
+from tunefeed.llm.vector_search import best_inner_products
 from tunefeed.sources.tables import read_table
 
 
@@ -133,3 +136,37 @@ def document_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     return score_documents(docs, docs.where(~F.col("held_out"))).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def nearest_vectors(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
+    """The ``k`` best neighbours of every twentieth vector among all others.
+
+    Components are scaled by 64 and rounded down, so that scores are exact
+    integers. Vectors with a null or non-finite component take no part.
+    """
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    rows = read_table(spark, tables, "embeddings").where(finite).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("vector")
+    )
+    return best_inner_products(rows.where(F.col("vec_id") % 20 == 0), rows, k)
+
+
+def matching_documents(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """The ``k`` documents that match each benchmark item best."""
+    return best_documents(read_table(spark, tables, "benchmark"), read_table(spark, tables, "documents"), k)
+
+
+def aligned_tokens(spark: SparkSession, tables: str, a_path: str | None = None, b_path: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies align in every document.
+
+    The tokenizers default to ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in
+    ``$TOKENIZER_DIR``. The groups are kept as a checksum only.
+    """
+    a_path = a_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    b_path = b_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = stored(encoded_documents(read_table(spark, tables, "documents"), a_path, b_path), "encoded-documents", compression="zstd")
+    pairs = stored(token_pairs(encoded, a_path, b_path), "token-pairs")
+    return aligned_documents(encoded, pairs, a_path, b_path).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
+    )
