@@ -20,6 +20,7 @@ import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +39,7 @@ BYTE_LEVEL_SPLIT = (
 # A single space between other characters: both tokenizers start a token there.
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
+WORDS_AT_A_TIME = 64
 TEXTS_AT_A_TIME = 256
 PAIRS_IN_MEMORY = 2**22
 
@@ -57,20 +59,30 @@ def byte_level_vocabulary(path: str) -> dict[bytes, int]:
     return {bytes(map(byte_of.get, token)): i for token, i in content["model"]["vocab"].items() if i not in special}
 
 
+def as_string(text: bytes | None) -> str:
+    """A text's characters; none for null and for bytes that are no UTF-8."""
+    try:
+        return (text or b"").decode()
+    except UnicodeDecodeError:
+        return ""
+
+
 class Tokenizers:
     """A byte-level tokenizer file (A) and a SentencePiece model (B), with the bytes of their tokens.
 
-    Words repeat a lot, so the ids of the latest ``remembered`` ones are kept.
+    Words repeat a lot, so up to ``remembered`` of them are kept with their ids.
+    New words of a batch are tokenized in one go.
     """
 
-    def __init__(self, a_path: str, b_path: str, remembered: int = 100_000):
+    def __init__(self, a_path: str, b_path: str, remembered: int = 150_000):
         import regex
         from sentencepiece import SentencePieceProcessor
         from tiktoken import Encoding
 
         vocabulary = byte_level_vocabulary(a_path)
         self.split = regex.compile(BYTE_LEVEL_SPLIT).findall
-        # Parts are cut before, so the merging takes each as it is.
+        self.a = Encoding("a", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=vocabulary, special_tokens={}).encode_ordinary
+        # For parts that are cut already.
         self.merge = Encoding("a", pat_str="(?s:.+)", mergeable_ranks=vocabulary, special_tokens={}).encode_ordinary
         self.b = SentencePieceProcessor(model_file=b_path)
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
@@ -86,25 +98,45 @@ class Tokenizers:
         same = {self.b_bytes[i]: i for i in ids}
         self.same = np.array([same.get(token, -1) for token in self.a_bytes])
         self.words = (lambda text: [text]) if any(re.search("[^▁]▁", piece) for piece in pieces) else BETWEEN_WORDS.split
-        self.word_ids = lru_cache(maxsize=remembered)(self._word_ids)
-
-    def _word_ids(self, word: str) -> tuple[bytes, bytes] | None:
-        a, b = [i for part in self.split(" " + word) for i in self.merge(part)], self.b.encode(word)
-        spelled = (" " + word).encode()
-        if b"".join([self.a_bytes[i] for i in a]) != spelled or b"".join([self.b_bytes[i] for i in b]) != spelled:
-            return None
-        return np.array(a, "<u4").tobytes(), np.array(b, "<u4").tobytes()
-
-    def encode(self, text: bytes | None) -> tuple[bytes, bytes]:
+        self.known: dict[str, tuple[bytes, bytes] | None] = {}
+        self.remembered = remembered
+
+    def spell(self, a: list[int], b: list[int], text: bytes) -> bool:
+        return b"".join([self.a_bytes[i] for i in a]) == text == b"".join([self.b_bytes[i] for i in b])
+
+    def learn(self, words: list[str]) -> None:
+        """Tokenize new words, most of them together as one text with single spaces between them."""
+        plain = [word for word in words if word and len(word) < 1000 and word == word.strip()]
+        texts = [" ".join(plain[at : at + WORDS_AT_A_TIME]) for at in range(0, len(plain), WORDS_AT_A_TIME)]
+        text = " " + " ".join(texts)
+        a, b = self.a(text), [i for ids in self.b.encode(texts, num_threads=1) for i in ids]
+        if plain and self.spell(a, b, text.encode()):
+            ends = np.cumsum([len(word.encode()) + 1 for word in plain])
+            parts = []
+            for ids, lengths in ((a, self.a_lengths), (b, self.b_lengths)):
+                ids = np.array(ids, "<u4")
+                cuts = 4 * (np.searchsorted(np.cumsum(lengths[ids]), ends) + 1)
+                own = ids.tobytes()
+                parts.append([own[begin:end] for begin, end in pairwise([0, *cuts.tolist()])])
+            self.known.update(zip(plain, zip(*parts)))
+        for word in words:
+            if word not in self.known:
+                a, b = [i for part in self.split(" " + word) for i in self.merge(part)], self.b.encode(word)
+                spelled = self.spell(a, b, (" " + word).encode())
+                self.known[word] = (np.array(a, "<u4").tobytes(), np.array(b, "<u4").tobytes()) if spelled else None
+
+    def encode(self, texts: list[bytes | None]) -> list[tuple[bytes, bytes]]:
         """Ids of both tokenizers as unsigned 32-bit integers; none where either does not spell the text."""
-        try:
-            words = [self.word_ids(word) for word in self.words(text.decode())] if text else []
-        except UnicodeDecodeError:
-            return b"", b""
-        if not words or None in words:
-            return b"", b""
-        a, b = zip(*words)
-        return b"".join(a), b"".join(b)
+        split = [self.words(string) if string else [] for string in map(as_string, texts)]
+        if len(self.known) > self.remembered:
+            self.known.clear()
+        self.learn(list({word for words in split for word in words} - self.known.keys()))
+        found = []
+        for words in split:
+            ids = [self.known[word] for word in words]
+            a, b = zip(*ids) if ids and None not in ids else ((), ())
+            found.append((b"".join(a), b"".join(b)))
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -161,7 +193,7 @@ def encoded_documents(docs: DataFrame, a_path: str, b_path: str, id_col: str = "
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_A_TIME):
                 some = batch.slice(at, TEXTS_AT_A_TIME)
-                ids = [own.encode(text.as_py()) for text in some.column(1)]
+                ids = own.encode(some.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays([some.column(0), *(pa.array(x, pa.binary()) for x in zip(*ids))], [id_col, "a_ids", "b_ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
