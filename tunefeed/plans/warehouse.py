@@ -40,8 +40,7 @@ def write_batch_text(
 ) -> DataFrame:
     """Write all valid records as one batch of TSV lines and read the directory back.
 
-    The batch directory is overwritten, so writing the same batch id twice
-    leaves only the second content.
+    Writing the same batch id twice leaves only the second content visible.
     """
     t = table or _fresh_table(spark, "write-batch")
     lines = R.format_tsv(valid_song_rows(spark, root, MIN_YEAR, max_year))

@@ -74,7 +74,7 @@ class FileIngest:
             valid.unpersist()
 
     def start(self, listing_stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        self.table.create()
+        self.table.open()
         writer = new_csv_objects(listing_stream).writeStream.foreachBatch(self.process_batch).option(
             "checkpointLocation", checkpoint
         )
