@@ -8,7 +8,10 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests import brute as B
+from tunefeed.operators.messages import messages_in_ranges
 from tunefeed.plans import reconcile, topic
+from tunefeed.plans.table import song_table_year_gaps
+from tunefeed.sources.file_songs import FileSongs
 
 MAX_YEAR = 2024
 FIELDS = ("theme", "title", "artist", "year", "spotify_url")
@@ -123,3 +126,49 @@ def test_rejections_by_day(spark, tables):
     )
     assert {(r.day, r.reason): r.lines for r in found} == want
     assert all(r.share == pytest.approx(r.lines / lines[r.day]) for r in found)
+
+
+def test_reupload_corrections(spark, tables, tmp_path):
+    flat = str.maketrans("\t\r\n", "   ")
+    songs, uploads = defaultdict(Counter), defaultdict(list)
+    for r in read(spark, tables, "version_rows"):
+        if valid(r):
+            songs[r.version_id][r.artist.translate(flat), r.title.translate(flat), B.year_int(r.year)] += 1
+    for v in read(spark, tables, "object_versions"):
+        if v.object_key.lower().endswith(".csv"):
+            uploads[v.bucket, v.object_key].append(v)
+    want, held = set(), set()
+    for file, versions in uploads.items():
+        latest = songs[max(versions, key=lambda v: (v.uploaded_at, v.version_id)).version_id]
+        published = max((v for v in versions if v.published_at), key=lambda v: (v.published_at, v.version_id), default=None)
+        before = songs[published.version_id] if published else Counter()
+        want |= {(*file, *song, latest[song] - before[song]) for song in latest | before if latest[song] != before[song]}
+        held |= {(*file, *song, n) for song, n in latest.items()}
+    store = FileSongs(spark, str(tmp_path / "songs"))
+    found = reconcile.reupload_corrections(spark, tables, MAX_YEAR, store).collect()
+    assert set(map(tuple, found)) == want and len(found) == len(want) > 0
+    assert set(map(tuple, store.songs().collect())) == held
+    assert reconcile.reupload_corrections(spark, tables, MAX_YEAR, store).collect() == []
+    assert set(map(tuple, store.songs().collect())) == held
+
+
+def test_song_table_year_gaps(spark, tables):
+    registered = {r.batch_id for r in read(spark, tables, "table_partitions")}
+    years = defaultdict(set)
+    for r in read(spark, tables, "song_table"):
+        if r.batch_id in registered and r.artist is not None and r.year is not None and B.norm_name(r.artist):
+            years[B.norm_name(r.artist)].add(r.year)
+    want = {(a, x + 1, y - 1, y - x - 1) for a, own in years.items() for x, y in zip(sorted(own), sorted(own)[1:]) if y > x + 1}
+    found = song_table_year_gaps(spark, tables).collect()
+    assert set(map(tuple, found)) == want and len(found) == len(want) > 0
+
+
+def test_ranges_cover_their_messages(spark):
+    ranges = [(0, 5, 5), (0, 5, 6), (0, 0, 1000), (0, 990, 1010), (1, 7, 8), (1, 2**40, 2**40 + 3), (2, 0, 9)]
+    messages = [(p, o) for p in (0, 1) for o in [*range(0, 1200, 3), 5, 2**40 + 2, 2**40 + 3]]
+    found = messages_in_ranges(
+        spark.createDataFrame(messages, "kafka_partition INT, msg_offset BIGINT"),
+        spark.createDataFrame(ranges, "kafka_partition INT, start_offset BIGINT, end_offset BIGINT"),
+    )
+    want = Counter((*r, o) for r in ranges for p, o in messages if p == r[0] and r[1] <= o < r[2])
+    assert Counter((r.kafka_partition, r.start_offset, r.end_offset, r.msg_offset) for r in found.collect()) == want

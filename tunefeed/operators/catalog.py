@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunefeed.config import REPORT_CUTOFF
+from tunefeed.functions import norm_name
 
 # Partition directories are named <column>=<value>.
 PARTITION_PREFIX = "batch_id="
@@ -204,6 +205,23 @@ def dedupe_rows(stored: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def year_gaps(rows: DataFrame) -> DataFrame:
+    """Per artist, the years without a song between the first and the last one, as ranges.
+
+    Artists are compared by normal form; rows without an artist or year are skipped.
+    """
+    named = rows.where(F.col("year").isNotNull()).select(norm_name("artist").alias("norm_artist"), "year")
+    years = named.where(F.col("norm_artist") != "").distinct()
+    following = F.lead("year").over(Window.partitionBy("norm_artist").orderBy("year"))
+    gaps = years.withColumn("following", following).where(F.col("following") > F.col("year") + 1)
+    return gaps.select(
+        "norm_artist",
+        (F.col("year") + 1).alias("gap_start"),
+        (F.col("following") - 1).alias("gap_end"),
+        (F.col("following") - F.col("year") - 1).cast("long").alias("missing_years"),
+    )
+
+
 def batch_label(stream_id: Column | str, batch_no: Column | str) -> Column:
     """A micro-batch's label: ``<stream_id>-<batch_no>``.
 

@@ -114,14 +114,14 @@ def latest_stream(commits: DataFrame) -> str | None:
     return None if row is None else row[0]
 
 
-def committed_offsets(commits: DataFrame, stream_id: str) -> DataFrame:
-    """Per partition, the largest end offset the stream committed.
+def committed_offsets(commits: DataFrame, stream_id: str | None) -> DataFrame:
+    """Per partition, the largest end offset the stream committed, or any stream if None.
 
     A replayed batch repeats its rows with a later time; the maximum ignores
     the repetition.
     """
     return (
-        commits.where(F.col("stream_id") == stream_id)
+        (commits if stream_id is None else commits.where(F.col("stream_id") == stream_id))
         .groupBy("kafka_partition")
         .agg(F.max("end_offset").alias("committed"))
     )
@@ -142,7 +142,7 @@ def topic_lag(topic: DataFrame, commits: DataFrame, stream_id: str) -> DataFrame
     return joined.select("kafka_partition", "log_start", "log_end", "committed", lag.alias("lag"))
 
 
-def resume_offsets(topic: DataFrame, commits: DataFrame, stream_id: str) -> DataFrame:
+def resume_offsets(topic: DataFrame, commits: DataFrame, stream_id: str | None) -> DataFrame:
     """Per partition, the offset a restarted stream resumes at.
 
     The largest committed end offset, or the partition's first offset when
@@ -162,27 +162,38 @@ def header_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.coalesce(cond, F.lit(False)))
 
 
+def messages_in_ranges(topic: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Every row of ``ranges`` with each message whose offset it covers.
+
+    ``ranges`` covers [start_offset, end_offset) of one partition per row. Offsets
+    are cut into buckets at least as wide as the range, by powers of two, so a
+    range lies in two buckets at most, however long it is. A message looks into
+    one bucket for every width in use.
+    """
+    bits = F.length(F.bin(F.col("end_offset") - F.col("start_offset") - 1)).alias("bits")
+    sized = ranges.where(F.col("end_offset") > F.col("start_offset")).select("*", bits)
+    widths = [row["bits"] for row in sized.select("bits").distinct().collect()]
+    buckets = F.expr("explode(sequence(shiftright(start_offset, bits), shiftright(end_offset - 1, bits)))")
+    places = topic.withColumn("bits", F.explode(F.array(*map(F.lit, widths)).cast("array<int>")))
+    places = places.withColumn("bucket", F.expr("shiftright(msg_offset, bits)"))
+    joined = sized.withColumn("bucket", buckets).join(places, ["kafka_partition", "bits", "bucket"])
+    covered = (F.col("msg_offset") >= F.col("start_offset")) & (F.col("msg_offset") < F.col("end_offset"))
+    return joined.where(covered).drop("bits", "bucket")
+
+
 def batch_commit_latency(topic: DataFrame, commits: DataFrame) -> DataFrame:
     """Per committed micro-batch: messages it covered, the oldest broker
     timestamp among them, the commit time and the delay in seconds.
 
-    Each commit row covers [start_offset, end_offset) of one partition. The
-    range is expanded into its offsets and joined with the messages on
-    (partition, offset), so the work grows with the messages covered and no
-    range or cross join is needed. A replayed batch repeats its ranges with a
-    later commit time; ranges are taken once and the latest commit counts.
+    Each commit row covers [start_offset, end_offset) of one partition. A
+    replayed batch repeats its ranges with a later commit time; ranges are taken
+    once and the latest commit counts.
     """
     ranges = commits.groupBy("stream_id", "batch_no", "kafka_partition", "start_offset", "end_offset").agg(
         F.max("committed_at").alias("committed_at")
     )
-    covered = ranges.where(F.col("end_offset") > F.col("start_offset")).select(
-        "stream_id", "batch_no", "kafka_partition",
-        F.explode(F.sequence("start_offset", F.col("end_offset") - 1)).alias("msg_offset"),
-    )
-    # The expanded ranges are exploded rows whose size the optimizer cannot
-    # estimate, so the join is pinned to sort-merge.
-    stamped = covered.hint("merge").join(
-        topic.select("kafka_partition", "msg_offset", "msg_timestamp"), ["kafka_partition", "msg_offset"]
+    stamped = messages_in_ranges(
+        topic.select("kafka_partition", "msg_offset", "msg_timestamp"), ranges.drop("committed_at")
     )
     per_batch = stamped.groupBy("stream_id", "batch_no").agg(
         F.count(F.lit(1)).alias("messages"), F.min("msg_timestamp").alias("oldest_ts")

@@ -13,6 +13,7 @@ from tunefeed.operators import records as R
 from tunefeed.plans.songs import song_rows, valid_song_rows
 from tunefeed.plans.table import catalog_partitions, stored_rows
 from tunefeed.session import unique_name, work_dir
+from tunefeed.sources.file_songs import FileSongs
 from tunefeed.sources.objects import csv_objects, is_csv_key
 from tunefeed.sources.song_table import SongTable
 from tunefeed.sources.tables import read_table
@@ -153,3 +154,24 @@ def rejections_by_day(spark: SparkSession, root: str, max_year: int | None = Non
     counts = marked.groupBy(day, "reason").agg(F.count(F.lit(1)).alias("lines"))
     share = F.col("lines") / F.sum("lines").over(Window.partitionBy("day"))
     return counts.withColumn("share", share).where(F.col("reason").isNotNull())
+
+
+def reupload_corrections(
+    spark: SparkSession, root: str, max_year: int | None = None, songs: FileSongs | None = None
+) -> DataFrame:
+    """Songs to add or retract so that only each file's latest upload counts.
+
+    ``songs`` holds what is stored so far (a fresh store by default). Files it does
+    not know yet enter with the version that was published last; then all files
+    move to their latest version. A second run on the same store changes nothing.
+    """
+    songs = songs or FileSongs(spark, f"{work_dir(spark, 'corrections')}/file_songs")
+    uploads, rows = read_table(spark, root, "object_versions").where(is_csv_key()), read_table(spark, root, "version_rows")
+    per_file = uploads.groupBy("bucket", "object_key").agg(
+        F.max_by("version_id", F.struct("uploaded_at", "version_id")).alias("latest"),
+        F.max(F.when(F.col("published_at").isNotNull(), F.struct("published_at", "version_id")))["version_id"].alias("published"),
+    )
+    file = ["bucket", "object_key"]
+    published = per_file.where(F.col("published").isNotNull()).select(*file, F.col("published").alias("version_id"))
+    songs.move_to(published.join(songs.versions().select(*file), file, "left_anti"), rows, max_year)
+    return songs.move_to(per_file.select(*file, F.col("latest").alias("version_id")), rows, max_year)

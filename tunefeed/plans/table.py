@@ -83,6 +83,11 @@ def cumulative_report(spark: SparkSession, root: str, cutoff: int = REPORT_CUTOF
     return C.cumulative_report(stored_rows(spark, root), catalog_partitions(spark, root), cutoff)
 
 
+def song_table_year_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per artist, ranges of years without a stored song, to find files never uploaded."""
+    return C.year_gaps(table_rows(spark, root))
+
+
 def catalog_after_adding(spark: SparkSession, root: str, table_root: str = DEFAULT_TABLE_ROOT) -> DataFrame:
     """The partition list after every written batch directory is registered.
 

@@ -123,3 +123,15 @@ def compact_small_partitions(table: SongTable, target_file_bytes: int = 128 * 10
 
     compact_partitions(table, target_file_bytes)
     return table.read().select("batch_id", "artist", "title", "year")
+
+
+def register_written_batches(table: SongTable, written_ids: list[str] | None = None) -> DataFrame:
+    """Add every written batch to the table's catalog and list the catalog afterwards.
+
+    Creates the table if it is missing. ``written_ids`` overrides the listing of
+    the table's location. Partitions that were registered before stay as they are.
+    """
+    table.create()
+    added = set(table.recover_partitions(written_ids))
+    entries = [(batch_id, location, batch_id in added) for batch_id, location in table.partition_locations()]
+    return table.spark.createDataFrame(entries, "batch_id STRING, location STRING, newly_added BOOLEAN")
