@@ -8,6 +8,7 @@ import os
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tunefeed.sources import objects as O
@@ -156,3 +157,33 @@ def test_file_ingest_reads_each_new_object_once(spark):
         (4, 1, "Ann", "One, Two", 1970), (4, 2, "Bo", 'The "Q"', 1980),
     ]
     assert sorted(table.partition_ids()) == ["files-0", "files-1"]
+
+
+def test_stopped_publisher_sends_only_what_is_missing(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    objects = spark.createDataFrame([(1, "a.csv", "e1"), (2, "b.csv", "e2")], "object_id long, object_key string, etag string")
+    rows = [(i, n, "t", f"title {n}", "a", "1990", None) for i, lines in ((1, 95), (2, 12)) for n in range(lines)]
+    records = spark.createDataFrame(
+        rows, "object_id long, line_no long, theme string, title string, artist string, year string, spotify_url string"
+    )
+    pub = BlockPublisher(spark, log_path=f"{base}/log", topic_path=f"{base}/topic", partitions=2)
+    write = T.write_file_topic
+
+    def stop_half_way(spark, messages, *args):
+        """Made-up crash: some blocks get through, then the publisher is gone."""
+        write(spark, messages.where("block_no < 4 AND object_id = 1"), *args[:3])
+        raise ConnectionError
+
+    monkeypatch.setattr(T, "write_file_topic", stop_half_way)
+    for _ in range(2):  # the second attempt stops before anything gets through
+        with pytest.raises(ConnectionError):
+            pub.publish(objects, records)
+        monkeypatch.setattr(T, "write_file_topic", lambda *args: stop_half_way(*args[:1], args[1].limit(0), *args[2:]))
+    monkeypatch.setattr(T, "write_file_topic", write)
+    assert sorted((r.object_id, r.etag) for r in pub.interrupted_objects().collect()) == [(1, "e1"), (2, "e2")]
+    pub.publish(objects, records)
+    back = pub.read_back().collect()
+    assert sorted((r.object_id, r.block_no) for r in back) == [(1, n) for n in range(10)] + [(2, 0), (2, 1)]
+    for p in {r.kafka_partition for r in back}:
+        assert sorted(r.msg_offset for r in back if r.kafka_partition == p) == list(range(sum(r.kafka_partition == p for r in back)))
+    assert pub.interrupted_objects().collect() == [] and pub.read_log().count() == 2

@@ -11,6 +11,7 @@ from tunefeed.operators import blocks as B
 from tunefeed.session import work_dir
 from tunefeed.sources import objects as O
 from tunefeed.sources.publisher import BlockPublisher
+from tunefeed.sources.storage import path_exists
 from tunefeed.sources.tables import read_table
 
 
@@ -88,3 +89,16 @@ def pending_source_objects(spark: SparkSession, root: str, publisher: BlockPubli
     objects = pending.join(listing(spark, root).select("object_id", "etag"), "object_id")
     pub.publish(objects.select("object_id", "object_key", "etag"), read_table(spark, root, "song_rows"))
     return pending
+
+
+def resume_interrupted_publish(spark: SparkSession, root: str, publisher: BlockPublisher) -> DataFrame:
+    """Publish all pending objects, without the blocks that a stopped run already sent.
+
+    Returns every message that the topic then holds for them.
+    """
+    pending = O.pending_objects(listing(spark, root), read_table(spark, root, "published_objects"))
+    objects = pending.join(listing(spark, root).select("object_id", "etag"), "object_id").select("object_id", "object_key", "etag")
+    if path_exists(spark, publisher.log_path):
+        objects = objects.join(publisher.read_log().select("object_id", "etag"), ["object_id", "etag"], "left_anti")
+    publisher.publish(objects, read_table(spark, root, "song_rows"))
+    return publisher.read_back().select("object_id", "block_no", "value", "kafka_partition", "msg_offset")

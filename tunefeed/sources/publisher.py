@@ -4,42 +4,55 @@ Each block is keyed by its object's key, so all blocks of an object land in
 one partition, in block order. Every published object is appended to the
 publish log with its etag, which lets a restarted publisher skip objects
 that have not changed.
+
+Before anything is sent, the objects are noted as started, under the id of the
+run, which every message carries too. Objects that were started but never logged
+belong to a publisher that stopped half-way. Their blocks are looked up in the
+topic, and only the missing ones are sent.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunefeed.config import BLOCK_RECORDS, DEFAULT_TOPIC
 from tunefeed.operators.blocks import block_texts
+from tunefeed.operators.ranking import position_in_key
 from tunefeed.sources import topic as T
+from tunefeed.sources.storage import path_exists
 
-PUBLISH_LOG_SCHEMA = "object_id BIGINT, etag STRING, published_at TIMESTAMP"
+PUBLISH_LOG_SCHEMA = "object_id BIGINT, etag STRING, published_at TIMESTAMP, run STRING"
+STARTED_SCHEMA = "object_id BIGINT, etag STRING, started_at TIMESTAMP, run STRING"
 
 
 def _header(name: str, value) -> F.Column:
     return F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
 
 
+def _header_of(name: str) -> F.Column:
+    """A header's value as text; null where a message lacks it."""
+    return F.get(F.filter("headers", lambda h: h["key"] == name), F.lit(0))["value"].cast("string")
+
+
 def block_messages(objects: DataFrame, records: DataFrame, n: int = BLOCK_RECORDS) -> DataFrame:
     """Messages for the records of ``objects``: key, CSV block text, headers.
 
-    ``objects`` has object_id and object_key; ``records`` has object_id,
-    line_no and the five fields. Headers carry object_id and block_no so a
+    ``objects`` has object_id, object_key and run; ``records`` has object_id,
+    line_no and the five fields. Headers carry object_id, block_no and run, so a
     reader can tell blocks apart without parsing them.
     """
     mine = records.join(objects.select("object_id"), "object_id", "left_semi")
-    blocks = block_texts(mine, n).join(objects.select("object_id", "object_key"), "object_id")
+    blocks = block_texts(mine, n).join(objects.select("object_id", "object_key", "run"), "object_id")
     return blocks.select(
         "object_id",
         "block_no",
         "line_count",
         F.col("object_key").alias("msg_key"),
         "value",
-        F.array(_header("object_id", F.col("object_id")), _header("block_no", F.col("block_no"))).alias(
-            "headers"
-        ),
+        F.array(*[_header(name, F.col(name)) for name in ("object_id", "block_no", "run")]).alias("headers"),
     )
 
 
@@ -68,35 +81,78 @@ class BlockPublisher:
 
     def publish(self, objects: DataFrame, records: DataFrame) -> None:
         """Send the blocks of ``objects`` (object_id, object_key, etag), then
-        append those objects to the publish log."""
-        # Offsets are laid out from per-key counts and then the messages are
-        # written, so the packed blocks are read twice: keep them for this call.
-        messages = block_messages(objects, records, self.block_records).persist()
-        try:
-            if self.topic_path is not None:
-                T.write_file_topic(self.spark, messages, self.topic_path, self.partitions, self.topic)
-            else:
-                T.write_kafka(messages, self.brokers, self.topic)
-        finally:
-            messages.unpersist()
-        log = objects.select("object_id", "etag", F.current_timestamp().alias("published_at"))
+        append those objects to the publish log.
+
+        Blocks that an interrupted run already sent are not sent again.
+        """
+        interrupted = self.interrupted_objects()
+        resumed = not interrupted.isEmpty()
+        # A fresh run id unless the object has one from the run that stopped.
+        objects = objects.join(interrupted.select("object_id", "etag", "run"), ["object_id", "etag"], "left")
+        new = F.col("run").isNull()
+        fresh = uuid.uuid4().hex
+        objects.where(new).select(
+            "object_id", "etag", F.current_timestamp().alias("started_at"), F.lit(fresh).alias("run")
+        ).write.mode("append").parquet(self.started_path)
+        objects = objects.withColumn("run", F.coalesce("run", F.lit(fresh)))
+        messages, sizes, seq = block_messages(objects, records, self.block_records), None, "block_no"
+        if resumed:
+            sent = self.sent_blocks(interrupted)
+            messages = position_in_key(messages.join(sent, ["object_id", "block_no"], "left_anti"), ["object_id"], "block_no", out="seq")
+            messages, seq = messages.withColumn("seq", F.col("seq") - 1), "seq"
+        else:
+            blocks = F.ceil(F.count(F.lit(1)) / self.block_records).alias("messages")
+            sizes = records.groupBy("object_id").agg(blocks).join(objects, "object_id").withColumnRenamed("object_key", "msg_key")
+        if self.topic_path is not None:
+            T.write_file_topic(self.spark, messages, self.topic_path, self.partitions, self.topic, seq, sizes)
+        else:
+            T.write_kafka(messages, self.brokers, self.topic, seq)
+        self.log_objects(objects)
+
+    @property
+    def started_path(self) -> str:
+        return f"{self.log_path}_started"
+
+    def log_objects(self, objects: DataFrame) -> None:
+        """Note that all blocks of ``objects`` (object_id, etag, run) are on the topic."""
+        log = objects.select("object_id", "etag", F.current_timestamp().alias("published_at"), "run")
         log.write.mode("append").parquet(self.log_path)
 
+    def interrupted_objects(self) -> DataFrame:
+        """Objects that a run started to send but never logged: object_id, etag, started_at, run."""
+        if not path_exists(self.spark, self.started_path):
+            return self.spark.createDataFrame([], STARTED_SCHEMA)
+        started = self.spark.read.schema(STARTED_SCHEMA).parquet(self.started_path)
+        latest = started.groupBy("object_id", "etag").agg(F.max(F.struct("started_at", "run")).alias("last"))
+        latest = latest.select("object_id", "etag", "last.*")
+        if not path_exists(self.spark, self.log_path):
+            return latest
+        return latest.join(self.read_log().select("object_id", "run"), ["object_id", "run"], "left_anti").select(*started.columns)
+
+    def sent_blocks(self, interrupted: DataFrame) -> DataFrame:
+        """Blocks of interrupted objects that the topic already holds: object_id, block_no."""
+        if self.topic_path is None:
+            since = interrupted.agg(F.min("started_at")).first()[0]
+            messages = T.read_kafka(self.spark, self.brokers, self.topic, since)
+        elif path_exists(self.spark, self.topic_path):
+            messages = T.read_file_topic(self.spark, self.topic_path, self.topic)
+        else:
+            return self.spark.createDataFrame([], "object_id BIGINT, block_no INT")
+        found = messages.select(
+            _header_of("object_id").cast("long").alias("object_id"), _header_of("block_no").cast("int").alias("block_no"), _header_of("run").alias("run")
+        )
+        return found.join(interrupted.select("object_id", "run"), ["object_id", "run"], "left_semi").select("object_id", "block_no")
+
     def read_log(self) -> DataFrame:
         return self.spark.read.schema(PUBLISH_LOG_SCHEMA).parquet(self.log_path)
 
     def read_back(self) -> DataFrame:
         """The file topic's messages with object_id and block_no from their headers."""
-        msgs = T.read_file_topic(self.spark, self.topic_path, self.topic)
-
-        def header(name: str):
-            return F.filter("headers", lambda h: h["key"] == name)[0]["value"].cast("string").cast("long")
-
-        return msgs.select(
+        return T.read_file_topic(self.spark, self.topic_path, self.topic).select(
             "kafka_partition",
             "msg_offset",
             F.col("msg_key").cast("string").alias("msg_key"),
             F.col("value").cast("string").alias("value"),
-            header("object_id").alias("object_id"),
-            header("block_no").cast("int").alias("block_no"),
+            _header_of("object_id").cast("long").alias("object_id"),
+            _header_of("block_no").cast("int").alias("block_no"),
         )

@@ -9,6 +9,7 @@ option building below does not need it.
 
 from __future__ import annotations
 
+import datetime
 import json
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -64,6 +65,13 @@ def read_kafka_stream(spark: SparkSession, brokers: str, topic: str = DEFAULT_TO
     return _kafka_columns(spark.readStream.format("kafka").options(**opts).load())
 
 
+def read_kafka(spark: SparkSession, brokers: str, topic: str = DEFAULT_TOPIC, since: datetime.datetime | None = None) -> DataFrame:
+    """A Kafka topic's messages up to now, from broker time ``since`` on if given."""
+    start = {"startingTimestamp": str(int(since.timestamp() * 1000))} if since else {}
+    opts = kafka_source_options(brokers, topic, None if since else "earliest", **start)
+    return _kafka_columns(spark.read.format("kafka").options(**opts).load())
+
+
 def read_file_topic_stream(
     spark: SparkSession,
     path: str,
@@ -95,6 +103,7 @@ def assign_partitions_and_offsets(
     topic: str = DEFAULT_TOPIC,
     next_offsets: DataFrame | None = None,
     seq: str = "block_no",
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Place keyed messages in partitions and give them consecutive offsets.
 
@@ -107,14 +116,16 @@ def assign_partitions_and_offsets(
     not per message -- gives each its first offset, so no task has to hold a
     whole partition or a whole key. ``next_offsets``
     (kafka_partition, next_offset) continues an existing topic; new
-    partitions start at 0.
+    partitions start at 0. ``sizes`` (msg_key, object_id, messages) saves counting
+    the messages, which would compute them twice.
     """
-    keyed = messages.withColumn(
-        "kafka_partition", F.pmod(F.xxhash64("msg_key"), F.lit(partitions)).cast("int")
-    )
+    partition = F.pmod(F.xxhash64("msg_key"), F.lit(partitions)).cast("int").alias("kafka_partition")
+    keyed = messages.select("*", partition)
     within = F.col(seq)
     run = ["msg_key", *(["object_id"] if "object_id" in messages.columns else [])]
-    per_key = keyed.groupBy("kafka_partition", *run).agg(F.count(F.lit(1)).alias("_n"))
+    if sizes is None:
+        sizes = messages.groupBy(*run).agg(F.count(F.lit(1)).alias("messages"))
+    per_key = sizes.select(partition, *run, F.col("messages").alias("_n"))
     key_start = per_key.withColumn(
         "_key_start",
         F.coalesce(
@@ -148,6 +159,7 @@ def write_file_topic(
     partitions: int = 8,
     topic: str = DEFAULT_TOPIC,
     seq: str = "block_no",
+    sizes: DataFrame | None = None,
 ) -> None:
     """Append keyed messages (msg_key, value, headers, ...) to a file topic.
 
@@ -164,7 +176,7 @@ def write_file_topic(
             .groupBy("kafka_partition")
             .agg((F.max("msg_offset") + 1).alias("next_offset"))
         )
-    placed = assign_partitions_and_offsets(messages, partitions, topic, existing, seq)
+    placed = assign_partitions_and_offsets(messages, partitions, topic, existing, seq, sizes)
     out = placed.select(
         "topic", "kafka_partition", "msg_offset", "msg_timestamp",
         F.col("msg_key").cast("binary").alias("msg_key"), F.col("value").cast("binary").alias("value"),
