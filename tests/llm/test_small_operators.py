@@ -151,7 +151,6 @@ def test_token_pieces_match_the_tokenizer(spark):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     # Made-up text with odd letters, contractions and a special token's name.
     texts = {
         1: "It's THE ŠTRASSE's éX ΑΣ. İx <|endoftext|> a\tb\r\nd 12.5% don't!'s (q)'s",
@@ -168,3 +167,8 @@ def test_token_pieces_match_the_tokenizer(spark):
         found.setdefault(r.doc_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
     assert found == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for i, t in texts.items()}
     assert word_encoder(path)("") == b""
+
+
+def test_rows_with_a_repeated_id_go_by_their_own_text(spark):
+    docs = spark.createDataFrame([(3, "a"), (5, "A"), (5, "unique text"), (None, "b"), (6, "B")], DOCS)
+    assert {(r.doc_id, r.text) for r in drop_exact_duplicates(docs).collect()} == {(3, "a"), (5, "unique text"), (6, "B")}

@@ -58,6 +58,11 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
-    """``docs`` with one document of every group of equal texts, all columns kept."""
-    gone = exact_duplicates(docs, id_col, text_col, keep).where(~F.col("kept")).select(F.col(id_col).alias("_gone"))
-    return docs.join(gone, F.col(id_col).eqNullSafe(F.col("_gone")), "left_anti")
+    """``docs`` with one document of every group of equal texts, all columns kept.
+
+    Where ids repeat, each row goes by its own text.
+    """
+    gone = exact_duplicates(docs, id_col, text_col, keep).where(~F.col("kept"))
+    gone = gone.select(F.col(id_col).alias("_gone"), F.col("text_sha256").alias("_gone_text")).distinct()
+    digest = F.sha2(ascii_lower(F.coalesce(F.col(text_col), F.lit(""))), 256)
+    return docs.join(gone, F.col(id_col).eqNullSafe(F.col("_gone")) & (digest == F.col("_gone_text")), "left_anti")

@@ -12,6 +12,7 @@ Only the regression is fitted on a sample of bounded size, on Spark's driver.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -38,8 +39,8 @@ class LanguageModel(NamedTuple):
     temperature: float
 
 
-# For every 16-bit character whether it is a letter; further ones count as letters.
-IS_LETTER = np.array([chr(c).isalpha() for c in range(2**16)])
+# For every character whether it is a letter.
+IS_LETTER = np.array([chr(c).isalpha() for c in range(sys.maxunicode + 1)])
 
 
 def ngram_counts(text: str) -> np.ndarray | None:
@@ -51,7 +52,7 @@ def ngram_counts(text: str) -> np.ndarray | None:
     reach = max(NGRAM_LENGTHS) - 1
     for at in range(0, len(text), BLOCK):
         codes = np.frombuffer(text[at : at + BLOCK + reach].encode("utf-32-le", "replace"), np.uint32)
-        is_letter = IS_LETTER[np.minimum(codes, 2**16 - 1)] | (codes >= 2**16)
+        is_letter = IS_LETTER[codes]
         lettered |= bool(is_letter.any())
         codes = np.where(is_letter, codes, np.uint32(32))
         for n in NGRAM_LENGTHS:

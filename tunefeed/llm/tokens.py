@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -17,51 +18,60 @@ CLOSING_MARKS = '.,;:!?"#$%&*)]}|'
 PIECES_PER_BATCH = 512
 
 
-class _Spelling(dict):
-    """How the tokenizer writes each letter for its model, learned as letters occur."""
+class Remembered(dict):
+    """Results of ``find`` by key. Starts anew when it holds ``most`` of them, which bounds its memory."""
 
-    def __init__(self, tokenizer):
-        self.split = tokenizer.pre_tokenizer.pre_tokenize_str
+    def __init__(self, find: Callable, most: int):
+        self.find, self.most = find, most
 
-    def __missing__(self, code: int) -> str:
-        self[code] = "".join(piece for piece, _ in self.split(chr(code)))
-        return self[code]
+    def __missing__(self, key):
+        if len(self) >= self.most:
+            self.clear()
+        self[key] = found = self.find(key)
+        return found
 
 
-def word_encoder(tokenizer_path: str, remembered: int = 500_000) -> Callable[[str], bytes]:
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_path: str, remembered: int = 150_000) -> Callable[[str], bytes]:
     """A function from a text to its ids, as little-endian unsigned 32-bit integers.
 
     The tokenizer must drop white space, keep a run of letters in one piece
     and rewrite letters one by one; a text's ids are then its words' ids in a
-    row. Words repeat a lot, so the ids of the latest ``remembered`` ones are
-    kept, and a word of letters goes straight to the tokenizer's model. Strings
-    of special tokens in a text are ordinary text.
+    row. Words repeat a lot, so the ids of up to ``remembered`` ones are kept from
+    task to task, and a word of letters goes straight to the tokenizer's model. A
+    text that may hold a special token goes to the tokenizer as a whole.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.encode_special_tokens = True
-    normalized, tokenized, spelling = tokenizer.normalizer.normalize_str, tokenizer.model.tokenize, _Spelling(tokenizer)
-
-    @lru_cache(maxsize=remembered)
-    def letters_ids(letters: str) -> bytes:
-        return array("I", [token.id for token in tokenized(letters.translate(spelling))]).tobytes()
+    normalized, split, tokenized = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+    special = re.compile("|".join(re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()) or "(?!)", re.IGNORECASE)
+    first = {token.content[:1] for token in tokenizer.get_added_tokens_decoder().values()}
+    folds_case = normalized("A") == "a"
 
-    @lru_cache(maxsize=4096)
-    def other_ids(part: str) -> bytes:
-        return array("I", tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
+    def whole_ids(text: str) -> bytes:
+        return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    folds_case = normalized("A") == "a"
+    # How the tokenizer writes each letter for its model.
+    spelling = Remembered(lambda code: "".join(piece for piece, _ in split(chr(code))), 2**16)
+    other_ids = Remembered(whole_ids, 4096)
+    letters_ids = Remembered(lambda letters: array("I", [token.id for token in tokenized(letters.translate(spelling))]).tobytes(), remembered)
 
-    @lru_cache(maxsize=remembered)
-    def word_ids(word: str) -> bytes:
+    def ids_of(word: str) -> bytes:
         stem = word.rstrip(CLOSING_MARKS)
         plain = stem.lower() if folds_case and stem.isascii() else normalized(stem)
         if not plain.isalpha():
-            return other_ids(word)
-        return letters_ids(plain) + (other_ids(word[len(stem) :]) if len(stem) < len(word) else b"")
+            return other_ids[word]
+        return letters_ids[plain] + (other_ids[word[len(stem) :]] if len(stem) < len(word) else b"")
+
+    word_ids = Remembered(ids_of, remembered)
+
+    def encode(text: str) -> bytes:
+        if any(mark in text for mark in first) and special.search(text):
+            return whole_ids(text)
+        return b"".join(map(word_ids.__getitem__, text.replace("\n", " ").split(" ")))
 
-    return lambda text: b"".join(map(word_ids, text.replace("\n", " ").split(" ")))
+    return encode
 
 
 def token_pieces(
@@ -87,7 +97,7 @@ def token_pieces(
         for batch in batches:
             rows: list[tuple] = []
             schema = pa.schema(
-                [batch.schema.field(0), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int32()), ("ids", pa.binary())]
+                [batch.schema.field(0), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]
             )
 
             def flushed() -> pa.RecordBatch:
@@ -112,7 +122,7 @@ def token_pieces(
             StructField(id_col, docs.schema[id_col].dataType),
             StructField("piece", IntegerType()),
             StructField("start", LongType()),
-            StructField("length", IntegerType()),
+            StructField("length", LongType()),
             StructField("ids", BinaryType()),
         ]
     )
