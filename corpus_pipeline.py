@@ -23,8 +23,13 @@ from tunefeed.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents whose language can be told; those without letters go, and
-    those for which every language stays below a chance of 0.3."""
-    found = docs.withColumn("__found", language_of(F.col("text"), train_language_model(docs)))
+    those for which every language stays below a chance of 0.3.
+
+    Where no document has a language to learn from, all stay."""
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs
+    found = docs.withColumn("__found", language_of(F.col("text"), model))
     told = (F.col("__found.lang_pred") != UNDETERMINED) & (F.col("__found.score") >= 0.3)
     return found.where(told).drop("__found")
 
