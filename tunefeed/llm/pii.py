@@ -1,12 +1,15 @@
 """Private data replaced by surrogates.
 
-E-mail addresses, phone numbers, IPv4 addresses, payment card numbers, quoted
-credentials and titled names are found by pattern. Each gets a surrogate drawn
-from a keyed hash of its normal form, so the same entity gets the same
-surrogate in every document, and nobody without the key can undo or repeat it.
+E-mail addresses, phone numbers, internet addresses, payment card, bank account
+and social security numbers, credentials and titled names are found by pattern,
+numbers with check digits only where these are right. Each entity gets a surrogate
+drawn from a keyed hash of its normal form, so it gets the same one in every
+document and every spelling, and nobody without the key can undo or repeat it.
 Surrogates keep the kind and format: letter for letter and digit for digit in
-the same case, valid address parts and card check digits, names of the same
-gender and script.
+the same case, valid address parts and check digits, the country of phone and
+account numbers, names of the same gender and script.
+
+Names are found after a form of address only.
 
 Before any text is rewritten, the corpus's distinct entities are checked: where
 two would share a surrogate, or one would get what another entity really is,
@@ -47,12 +50,30 @@ NAME = r"(?:%s)\b\.?[ ]\p{Lu}\p{Ll}+(?:[ ]\p{Lu}\p{Ll}+){0,2}" % "|".join(t for
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
 IPV4 = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 PHONE = r"(?<![\d\p{L}])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+# Without a country code: (407) 555-7710, 407-555-7710, 030 1234567.
+LOCAL_PHONE = (
+    r"(?<![\d\p{L}+.-])(?:\(0?\d{2,4}\)[ ]?\d{3,4}(?:[ -]?\d{2,4}){1,2}|\d{3}([.-])\d{3}\1\d{4}|0\d{2,4}[ /-]\d{3,4}[ ]?\d{3,5})(?![\d-]|\.\d)"
+)
 CARD = r"(?<![\d.+-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-])"
-CREDENTIAL = r"(?i:\b(?:token|secret|password|passwd|api[_-]?key)[ ]?[=:][ ]?[\"'][^\"'\s]{8,}[\"'])"
-PRIVATE = "|".join((EMAIL, IPV4, PHONE, CARD, CREDENTIAL, r"\b" + NAME))
+ACCOUNT = r"(?<![\p{L}\d])[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?(?![\p{L}\d])"
+SOCIAL_SECURITY = r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\d-])"
+IPV6 = (
+    r"(?<![\p{L}\d:])(?=[A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+    r"|[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5}::[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})(?![\p{L}\d:])"
+)
+# What names a credential, then the secret: in quotes, or a word with a digit.
+SECRET_NAME = r"(?i:\b(?:token|secret|password|passwd|api[_-]?key)[ ]?[=:][ ]?)"
+CREDENTIAL = SECRET_NAME + r"(?:[\"'][^\"'\s]{8,}[\"']|(?=[^\s\"',;]*\d)[^\s\"',;<>]{7,}[\p{L}\d])"
+PRIVATE = "|".join((EMAIL, CREDENTIAL, IPV4, IPV6, PHONE, ACCOUNT, CARD, SOCIAL_SECURITY, LOCAL_PHONE, r"\b" + NAME))
+
+# Country calling codes are prefix-free: one digit, one of these pairs, or three digits.
+CALLING_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
 # What every private string holds; texts without it need no closer look.
-HINT = r"\d|@|\b(?:%s)\b" % "|".join(t for titles in TITLES.values() for t in titles)
+HINT = r"\d|@|::|%s|\b(?:%s)\b" % (SECRET_NAME, "|".join(t for titles in TITLES.values() for t in titles))
+
+# After so many attempts, numbers become a digit longer with each, so that they never run out.
+SAME_LENGTH_ATTEMPTS = 8
 
 
 def _digits(value: Column) -> Column:
@@ -68,21 +89,81 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda total, v: total + v)
 
 
+def account_rest(account: Column) -> Column:
+    """An account number modulo 97, its first four places read last; a valid one gives 1."""
+    places = F.concat(F.substr(account, F.lit(5)), F.substr(account, F.lit(1), F.lit(4)))
+    values = F.transform(F.split(places, ""), lambda c: F.conv(c, 36, 10).cast("int"))
+    return F.aggregate(values, F.lit(0), lambda rest, v: (rest * F.when(v > 9, 100).otherwise(10) + v) % 97)
+
+
 def entity_kind(value: Column) -> Column:
     """The kind of a string that matched ``PRIVATE``; null if it only looks private."""
     return (
-        F.when(value.rlike(r"[\"']$"), "credential")
+        F.when(value.rlike(f"^{SECRET_NAME}"), "credential")
         .when(value.contains("@"), "email")
         .when(value.rlike(f"^{NAME}"), "name")
         .when(value.startswith("+"), "phone")
-        .when(value.contains("."), "address")
+        .when(value.contains(":"), "hex address")
+        .when(value.rlike(f"^(?:{IPV4})$"), "address")
+        .when(value.rlike(r"^\p{L}{2}\d"), F.when(account_rest(F.replace(value, F.lit(" "))) == 1, "account"))
+        .when(value.rlike(f"^(?:{SOCIAL_SECURITY})$"), "social security")
+        .when(value.rlike(f"^(?:{LOCAL_PHONE})$"), "local phone")
         .when(luhn_sum(_digits(value)) % 10 == 0, "card")
     )
 
 
+NUMBERS = ("phone", "local phone", "card", "social security")
+
+
+def _secret(value: Column) -> Column:
+    return F.regexp_replace(F.regexp_replace(value, f"^{SECRET_NAME}", ""), r"[\"']", "")
+
+
 def normal_form(value: Column, kind: Column) -> Column:
     """What different spellings of one entity have in common."""
-    return F.when(kind.isin("phone", "card"), _digits(value)).when(kind == "name", value).otherwise(F.lower(value))
+    return (
+        F.when(kind.isin(*NUMBERS), _digits(value))
+        .when(kind == "name", value)
+        .when(kind == "account", F.replace(value, F.lit(" ")))
+        .when(kind == "credential", _secret(value))
+        .otherwise(F.lower(value))
+    )
+
+
+def _poured(places: Column, value: Column, kept: str) -> Column:
+    """``places``, one by one, in the positions where ``value`` has characters of the class ``kept``."""
+
+    def put(c: Column, i: Column) -> Column:
+        before = F.length(F.regexp_replace(F.substr(value, F.lit(1), i), f"[^{kept}]", ""))
+        return F.when(c.rlike(f"[{kept}]"), F.substr(places, before + 1, F.lit(1))).otherwise(c)
+
+    poured = F.array_join(F.transform(F.split(value, ""), put), "")
+    return F.concat(poured, F.substr(places, F.length(F.regexp_replace(value, f"[^{kept}]", "")) + 1))
+
+
+def _number(digits: Column, kind: Column, draw: Column, attempt: Column) -> Column:
+    """New digits for a number, with the same country or a right check digit."""
+    more = F.greatest(attempt - SAME_LENGTH_ATTEMPTS, F.lit(0))
+    size = F.length(digits) + F.when(kind == "card", 0).otherwise(more)
+    drawn = F.substr(F.translate(draw, "abcdef", "012345"), F.lit(1), size)
+    body = F.concat(F.substr(drawn, F.lit(1), size - 1), F.lit("0"))
+    check = ((10 - luhn_sum(body) % 10) % 10).cast("string")
+    country = F.regexp_extract(digits, CALLING_CODE, 0)
+    area = F.concat(F.element_at(F.array(*[F.lit(str(n)) for n in (1, 2, 3, 4, 5, 7, 8)]), F.substr(drawn, F.lit(1), F.lit(1)).cast("int") % 7 + 1), F.lit("1"))
+    return (
+        F.when(kind == "card", F.concat(F.substr(body, F.lit(1), size - 1), check))
+        .when(kind == "phone", F.concat(country, F.substr(drawn, F.length(country) + 1)))
+        .when(kind == "social security", F.concat(area, F.substr(drawn, F.lit(3), F.lit(1)), F.lit("1"), F.substr(drawn, F.lit(5))))
+        .otherwise(F.concat(F.regexp_extract(digits, "^0?", 0), F.substr(drawn, F.length(F.regexp_extract(digits, "^0?", 0)) + 1)))
+    )
+
+
+def _account(account: Column, draw: Column) -> Column:
+    """An account number of the same country and format with right check digits."""
+    shaped = _reshaped(account, F.lit("account"), draw)
+    country = F.substr(account, F.lit(1), F.lit(2))
+    rest = account_rest(F.concat(country, F.lit("00"), F.substr(shaped, F.lit(5))))
+    return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), F.substr(shaped, F.lit(5)))
 
 
 def _reshaped(value: Column, kind: Column, draw: Column) -> Column:
@@ -96,7 +177,7 @@ def _reshaped(value: Column, kind: Column, draw: Column) -> Column:
     def put(c: Column, i: Column) -> Column:
         at = i % 64 + 1
         byte = F.conv(F.substr(draw, 2 * i % 63 + 1, F.lit(2)), 16, 10).cast("int")
-        letter = F.when(kind == "credential", F.substr(letters, at, F.lit(1))).otherwise(
+        letter = F.when(kind.isin("credential", "hex address"), F.substr(letters, at, F.lit(1))).otherwise(
             F.substr(F.lit(string.ascii_lowercase), byte % 26 + 1, F.lit(1))
         )
         return (
@@ -131,22 +212,22 @@ def _name(value: Column, draw: Column, attempt: Column) -> Column:
 
 def surrogate(value: Column, kind: Column, key: str, attempt: Column) -> Column:
     """The replacement of ``value`` at the given attempt."""
-    draw = F.sha2(F.concat_ws("\0", F.lit(key), kind, normal_form(value, kind), attempt.cast("string")), 256)
+    normal = normal_form(value, kind)
+    draw = F.sha2(F.concat_ws("\0", F.lit(key), kind, normal, attempt.cast("string")), 256)
     shaped = _reshaped(value, kind, draw)
     # Each new attempt makes the local part a letter longer, so that addresses never run out.
     longer = F.translate(F.right(draw, attempt), string.digits, "ghijklmnop")
     longer = F.when(value == F.upper(value), F.upper(longer)).otherwise(longer)
     octets = [(F.conv(F.substring(draw, 1 + 4 * i, 4), 16, 10).cast("int") % 254 + 1).cast("string") for i in range(4)]
-    body = F.regexp_replace(shaped, r"\d$", "0")
-    check = ((10 - luhn_sum(_digits(body)) % 10) % 10).cast("string")
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)", 0)
-    opening = F.regexp_extract(value, r"^[^\"']*", 0)
+    opening = F.regexp_extract(value, f"^{SECRET_NAME}[\"']?", 0)
+    closing = F.regexp_extract(value, "[\"']?$", 0)
     ending = F.regexp_extract(value, r"\.[A-Za-z]+$", 0)
     return (
         F.when(kind == "address", F.concat_ws(".", *octets))
-        .when(kind == "card", F.regexp_replace(body, r"0$", check))
-        .when(kind == "phone", F.concat(country, F.substr(shaped, F.length(country) + 1)))
-        .when(kind == "credential", F.concat(opening, F.substr(shaped, F.length(opening) + 1)))
+        .when(kind.isin(*NUMBERS), _poured(_number(normal, kind, draw, attempt), value, r"\d"))
+        .when(kind == "account", _poured(_account(normal, draw), value, "A-Z0-9"))
+        .when(kind == "hex address", shaped)
+        .when(kind == "credential", F.concat(opening, _reshaped(normal, kind, draw), closing))
         .when(kind == "email", F.concat(longer, F.substr(shaped, F.lit(1), F.length(shaped) - F.length(ending)), ending))
         .when(kind == "name", _name(value, draw, attempt))
     )
