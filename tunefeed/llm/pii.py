@@ -19,6 +19,7 @@ they are drawn again until all differ. All of it is SQL expressions.
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -210,10 +211,25 @@ def _name(value: Column, draw: Column, attempt: Column) -> Column:
     return F.when(value.rlike(r"\p{IsCyrillic}$"), of_script("cyrillic")).otherwise(of_script("latin"))
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is worked out once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def surrogate(value: Column, kind: Column, key: str, attempt: Column) -> Column:
     """The replacement of ``value`` at the given attempt."""
-    normal = normal_form(value, kind)
-    draw = F.sha2(F.concat_ws("\0", F.lit(key), kind, normal, attempt.cast("string")), 256)
+
+    def of_entity(e: Column) -> Column:
+        draw = F.sha2(F.concat_ws("\0", F.lit(key), e["kind"], e["normal"], e["attempt"].cast("string")), 256)
+        return _let(draw, lambda d: _drawn(e["value"], e["kind"], e["normal"], d, e["attempt"]))
+
+    def with_normal_form(e: Column) -> Column:
+        return _let(F.struct(e["value"], e["kind"], e["attempt"], normal_form(e["value"], e["kind"]).alias("normal")), of_entity)
+
+    return _let(F.struct(value.alias("value"), kind.alias("kind"), attempt.alias("attempt")), with_normal_form)
+
+
+def _drawn(value: Column, kind: Column, normal: Column, draw: Column, attempt: Column) -> Column:
     shaped = _reshaped(value, kind, draw)
     # Each new attempt makes the local part a letter longer, so that addresses never run out.
     longer = F.translate(F.right(draw, attempt), string.digits, "ghijklmnop")
@@ -253,9 +269,8 @@ def redrawn_entities(docs: DataFrame, text_col: str, key: str) -> DataFrame:
     attempt, settled = 0, []
     open_ones = entities
     while True:
-        drawn = open_ones.select(
-            "*", normal_form(surrogate(F.col("value"), F.col("kind"), key, F.lit(attempt)), F.col("kind")).alias("drawn")
-        )
+        new = surrogate(F.col("value"), F.col("kind"), key, F.lit(attempt))
+        drawn = open_ones.select("*", _let(new, lambda value: normal_form(value, F.col("kind"))).alias("drawn"))
         taken = reduce(DataFrame.unionByName, settled, entities.select("kind", F.col("entity").alias("drawn")))
         first = drawn.groupBy("kind", "drawn").agg(F.min("entity").alias("entity")).join(taken, ["kind", "drawn"], "left_anti")
         winners = stored(first, "surrogates")
