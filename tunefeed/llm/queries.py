@@ -21,7 +21,7 @@ from tunefeed.llm.packing import pack_pieces
 from tunefeed.llm.pii import replace_private_data
 from tunefeed.llm.quality import assess_documents
 from tunefeed.llm.ranked_search import best_documents
-from tunefeed.llm.segmentation import segmentations, spelled_text
+from tunefeed.llm.segmentation import piece_log_probabilities, segmentations, spelled_text
 from tunefeed.llm.sharding import assign_shards
 from tunefeed.llm.token_alignment import aligned_documents, encoded_documents, token_pairs
 from tunefeed.llm.tokens import token_pieces
@@ -105,12 +105,12 @@ def segmented_documents(spark: SparkSession, tables: str, model_path: str | None
     """The ``n`` best ways to spell every document with a model's pieces.
 
     Per document: the number of ids and their checksum for each way, best
-    first, the scores, and whether the best ids spell the text again. The
-    model defaults to ``piece_bpe_32k.model`` in ``$TOKENIZER_DIR``.
+    first, the scores, and whether the best ids spell the text again. Scores
+    are log probabilities, learned from the same documents. The model defaults to ``piece_bpe_32k.model`` in ``$TOKENIZER_DIR``.
     """
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = read_table(spark, tables, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = docs.withColumn("best", segmentations(F.col("text"), path, n))
+    found = docs.withColumn("best", segmentations(F.col("text"), path, n, piece_log_probabilities(docs, path)))
     return found.select(
         "doc_id",
         F.transform("best", lambda s: (F.octet_length(s["ids"]) / 4).cast("long")).alias("n_ids"),
