@@ -52,7 +52,14 @@ HEAD_CONTENT = frozenset("html head base basefont bgsound link meta noframes nos
 # Elements nested deeper than this become siblings, as in browsers.
 MAX_DEPTH = 200
 
-TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+# Columns are padded to this width at most; a longer cell pushes on the rest of its own line.
+WIDEST_COLUMN = 100
+
+# Wider tables are written without aligning their columns.
+MOST_COLUMNS = 200
+
+TAG_START = re.compile(r"<(?:(/?)([a-zA-Z][^\s/>]*)|[!?])")
+UNTIL_TAG_END = re.compile(r"(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+")
 ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 BLANKS = re.compile(r"[ \t\n\r\f]+")
@@ -74,6 +81,15 @@ class Element:
         )
 
 
+def tag_end(html: str, at: int) -> int:
+    """Where the ``>`` stands that ends a tag whose name ends at ``at``; -1 for none.
+
+    One in quotes doesn't count, unless the quote never closes. What was read
+    to find the end belongs to the tag, so no part of a page is read twice.
+    """
+    return html.find(">", UNTIL_TAG_END.match(html, at).end())
+
+
 def build_tree(html: str) -> Element:
     """The element tree of ``html``; any input gives a tree."""
     root = Element("html", {})
@@ -92,12 +108,19 @@ def build_tree(html: str) -> Element:
             open_elements.pop()
         open_elements[-1].children.append(unescape(text))
 
-    while tag := TAG.search(html, at):
+    while tag := TAG_START.search(html, at):
+        if comment := html.startswith("<!--", tag.start()):
+            end = html.find("-->", tag.end())
+        else:
+            end = tag_end(html, tag.end()) if tag[2] else html.find(">", tag.end())
+            if end < 0:  # nor does any later tag end
+                break
         if tag.start() > at:
             write(html[at : tag.start()])
-        at = tag.end()
+        at = len(html) if end < 0 else end + (3 if comment else 1)
         if not tag[2]:
             continue
+        inside = html[tag.end() : end]
         name = tag[2].lower()
         if tag[1]:
             close({name}, {"table"} if name not in ("table", "html", "body") else set())
@@ -116,7 +139,7 @@ def build_tree(html: str) -> Element:
             row = Element("tr", {})
             open_elements[-1].children.append(row)
             open_elements.append(row)
-        attributes = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(tag[3])} if tag[3].strip(" /") else {}
+        attributes = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(inside)} if inside.strip(" /") else {}
         element = Element(name, attributes)
         open_elements[-1].children.append(element)
         if name in RAW:
@@ -124,7 +147,7 @@ def build_tree(html: str) -> Element:
             text = html[at : end.start() if end else len(html)]
             element.children.append(unescape(text) if name in ("textarea", "title") else text)
             at = end.end() if end else len(html)
-        elif name not in VOID and not tag[3].endswith("/") and len(open_elements) < MAX_DEPTH:
+        elif name not in VOID and not inside.endswith("/") and len(open_elements) < MAX_DEPTH:
             open_elements.append(element)
     if at < len(html):
         write(html[at:])
@@ -140,19 +163,21 @@ class Page:
 
     def __init__(self) -> None:
         self.lines: list[str] = []
-        self.line = ""
+        self.line: list[str] = []
         self.gap = False
 
     def write(self, text: str) -> None:
         text = BLANKS.sub(" ", text)
-        if not self.line or self.line.endswith(" "):
+        if not self.line or self.line[-1].endswith(" "):
             text = text.lstrip(" ")
-        self.line += text
+        if text:
+            self.line.append(text)
 
     def end_line(self, gap: bool = False) -> None:
-        if self.line.strip():
-            self.put(self.line.strip(" "))
-        self.line = ""
+        line = "".join(self.line)
+        if line.strip():
+            self.put(line.strip(" "))
+        self.line = []
         self.gap |= gap
 
     def put(self, line: str) -> None:
@@ -176,7 +201,7 @@ def _rows(table: Element) -> list[list[Element]]:
                 todo.append(child)
         if element.tag == "tr":
             rows.append([c for c in element.children if isinstance(c, Element) and c.tag in ("td", "th") and c.visible()])
-    return [row for row in rows if row]
+    return rows
 
 
 def _outside_cells(table: Element) -> Element:
@@ -193,13 +218,56 @@ def _outside_cells(table: Element) -> Element:
     return loose
 
 
+def _span(cell: Element, attribute: str) -> int:
+    """How many columns or rows a cell covers, within the bounds that browsers set."""
+    digits = re.match(r"\s*([0-9]{1,9})", cell.attributes.get(attribute, ""))
+    return min(max(int(digits[1]), 1), 1000) if digits else 1
+
+
+def _columns(rows: list[list[Element]]) -> list[list[tuple[int, int]]] | None:
+    """The first column of every cell and the one after its last; None for a very wide table.
+
+    A cell that covers several rows keeps its columns free in the rows below.
+    """
+    places, covered = [], {}
+    for row in rows:
+        column, own, below = 0, [], {c: left - 1 for c, left in covered.items() if left > 1}
+        for cell in row:
+            while column in covered:
+                column += 1
+            if column >= MOST_COLUMNS:
+                return None
+            end = column + _span(cell, "colspan")
+            if (down := _span(cell, "rowspan")) > 1:
+                below |= dict.fromkeys(range(column, end), down - 1)
+            own.append((column, end))
+            column = end
+        places.append(own)
+        covered = below
+    return places
+
+
 def _render_table(table: Element, page: Page) -> None:
-    cells = [[render(cell).split("\n") for cell in row] for row in _rows(table)]
-    widths = [max(len(line) for row in cells if i < len(row) for line in row[i]) for i in range(max(map(len, cells), default=0))]
-    for row in cells:
-        for k in range(max(map(len, row))):
-            parts = [(cell[k] if k < len(cell) else "").ljust(width) for cell, width in zip(row, widths)]
-            if line := "  ".join(parts).rstrip():
+    rows = _rows(table)
+    texts = [[render(cell).split("\n") for cell in row] for row in rows]
+    places = _columns(rows)
+    # Where each column begins: behind all cells that end before it.
+    size = 1 + max((start for row in places or [] for start, _ in row), default=0)
+    ending: list[list[tuple[int, int]]] = [[] for _ in range(size + 1)]
+    for row, cells in zip(places or [], texts):
+        for (start, end), lines in zip(row, cells):
+            ending[min(end, size)].append((start, min(max(map(len, lines)), WIDEST_COLUMN * (end - start))))
+    left = [0] * (size + 1)
+    for column in range(1, size + 1):
+        left[column] = 2 + max([left[column - 1], *(left[start] + width for start, width in ending[column])])
+    for i, cells in enumerate(texts):
+        for k in range(max(map(len, cells), default=0)):
+            line = ""
+            for j, cell in enumerate(cells):
+                if j:
+                    line += "  "
+                line = line.ljust(left[places[i][j][0]] if places else 0) + (cell[k] if k < len(cell) else "")
+            if line := line.rstrip():
                 page.put(line)
 
 
@@ -217,10 +285,7 @@ def render(element: Element) -> str:
         elif not node.visible():
             continue
         elif node.tag == "br":
-            if page.line.strip():
-                page.end_line()
-            else:
-                page.gap = True
+            page.end_line(gap=not any(map(str.strip, page.line)))
         elif node.tag == "img":
             page.write(node.attributes.get("alt", ""))
         elif node.tag == "table":
