@@ -43,10 +43,14 @@ PARTS = re.compile(r" *[^\W\d_]+| *[^ \n\w]+| *[\d_]+| +|\n| *\w")
 
 # Words up to this length are worked out many at a time.
 SHORT = 32
+WORDS_AT_A_TIME = 8192
 
 # Texts are worked on together up to so many characters, which bounds a worker's memory.
 CHARACTERS_AT_A_TIME = 300_000
 
+# Texts that are spelled and handed on together.
+TEXTS_AT_A_TIME = 256
+
 
 class Segmentation(NamedTuple):
     score: float
@@ -80,33 +84,47 @@ def runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarra
     return values[np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())]
 
 
-class PieceModel:
-    """The pieces of a SentencePiece model file.
-
-    ``scores`` has a log probability for every id; without it, those of the
-    file hold. At most about ``remembered`` words are kept between calls.
-    """
+class Pieces:
+    """The pieces of a SentencePiece model file and what they spell."""
 
-    def __init__(self, path: str, scores: Sequence[float] | None = None, remembered: int = 400_000):
+    def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
         self.names = [model.id_to_piece(i) for i in range(len(model))]
-        plain = [i for i in range(len(model)) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
-        self.scores = [model.get_score(i) for i in range(len(model))] if scores is None else scores
-        self.pieces = {self.names[i]: (self.scores[i], array("I", [i]).tobytes()) for i in plain}
+        self.file_scores = [model.get_score(i) for i in range(len(model))]
+        self.plain = [i for i in range(len(model)) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        spelled = {i: self.names[i].replace(SPACE, " ").encode() for i in plain} | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
+        spelled = {i: self.names[i].replace(SPACE, " ").encode() for i in self.plain} | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
         self.spelling = np.frombuffer(b"".join(spelled.get(i, b"") for i in range(len(model))), np.uint8)
         self.spelling_sizes = np.array([len(spelled.get(i, b"")) for i in range(len(model))])
         self.spelling_starts = self.spelling_sizes.cumsum() - self.spelling_sizes
+
+    def text(self, ids: bytes) -> str:
+        """The text that ``ids`` spell."""
+        pieces = np.frombuffer(ids, np.uint32)
+        spelled = runs(self.spelling, self.spelling_starts[pieces], self.spelling_sizes[pieces])
+        return spelled.tobytes().decode("utf-8", "replace").removeprefix(" ")
+
+
+class PieceModel(Pieces):
+    """Finds the best segmentations into the pieces of a model.
+
+    ``scores`` has a log probability for every id; without it, those of the
+    file hold. At most about ``remembered`` words are kept between calls.
+    """
+
+    def __init__(self, path: str, scores: Sequence[float] | None = None, remembered: int = 120_000):
+        super().__init__(path)
+        self.scores = self.file_scores if scores is None else scores
+        self.pieces = {self.names[i]: (self.scores[i], array("I", [i]).tobytes()) for i in self.plain}
         # Every opening of a piece, with the piece itself where there is one.
         self.openings = {piece[:k]: None for piece in self.pieces for k in range(1, len(piece))} | self.pieces
         # The tree of openings as numbers: its steps (from an opening, by a character) in order; step i leads to opening i + 1.
         order = sorted(self.openings, key=lambda opening: (len(opening), opening))
         number = {"": 0} | {opening: i + 1 for i, opening in enumerate(order)}
         self.steps = np.array([number[o[:-1]] * CODE_POINTS + ord(o[-1]) for o in order] + [np.iinfo(np.int64).max])
-        id_of = {self.names[i]: i for i in plain}
+        id_of = {self.names[i]: i for i in self.plain}
         self.piece_at = np.array([-1] + [id_of.get(o, -1) for o in order])
         self.score_of = np.array(self.scores)
         self.characters = {" ", *(p for p in self.pieces if len(p) == 1)} - {SPACE}
@@ -179,7 +197,10 @@ class PieceModel:
         short = np.array([len(w) <= SHORT and self.characters.issuperset(w) for w in new], bool)
         scores, losses, sizes, ids = np.zeros(len(new)), np.full(len(new), inf), np.zeros(len(new), np.int64), b""
         if short.any():
-            scores[short], losses[short], sizes[short], ids = self.viterbi([w for w, s in zip(new, short) if s])
+            plain = [w for w, s in zip(new, short) if s]
+            found = [self.viterbi(plain[at : at + WORDS_AT_A_TIME]) for at in range(0, len(plain), WORDS_AT_A_TIME)]
+            scores[short], losses[short], sizes[short] = (np.concatenate(column) for column in list(zip(*found))[:3])
+            ids = b"".join(own for *_, own in found)
         odd = np.flatnonzero(~short)
         for i in odd:
             first, *rest = self.search(new[i], 2)
@@ -273,12 +294,6 @@ class PieceModel:
             found.append(Segmentation(float(total - cost), b"".join([*ids, best[at:]])))
         return found
 
-    def text(self, ids: bytes) -> str:
-        """The text that ``ids`` spell."""
-        pieces = np.frombuffer(ids, np.uint32)
-        spelled = runs(self.spelling, self.spelling_starts[pieces], self.spelling_sizes[pieces])
-        return spelled.tobytes().decode("utf-8", "replace").removeprefix(" ")
-
 
 def piece_log_probabilities(texts: DataFrame, model_path: str, text_col: str = "text") -> list[float]:
     """The log probability of every piece of a model, by id, over all ``texts``.
@@ -339,8 +354,9 @@ def spelled_text(ids: Column, model_path: str) -> Column:
 
     @F.pandas_udf("string")
     def spell(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = PieceModel(model_path)
+        model = Pieces(model_path)
         for rows in batches:
-            yield rows.map(lambda r: None if r is None else model.text(r))
+            for at in range(0, len(rows), TEXTS_AT_A_TIME):
+                yield rows.iloc[at : at + TEXTS_AT_A_TIME].map(lambda r: None if r is None else model.text(r))
 
     return spell(ids)
