@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -17,7 +18,7 @@ from tunefeed.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tunefeed.llm.packing import fullest_combination, pack_pieces, plan_bins
 from tunefeed.llm.quality import assess_documents
 from tunefeed.llm.sharding import assign_shards, jump_shard
-from tunefeed.llm.tokens import token_pieces, word_encoder
+from tunefeed.llm.tokens import letters_encoder, token_pieces, word_encoder
 
 DOCS = "doc_id long, text string"
 
@@ -169,6 +170,21 @@ def test_token_pieces_match_the_tokenizer(spark):
     assert word_encoder(path)("") == b""
 
 
+def test_new_words_are_merged_as_the_tokenizer_does():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, merged = Tokenizer.from_file(path), letters_encoder(path, "</w>")
+    rng = np.random.default_rng(9)
+    # Made-up words.
+    alphabets = ["a", "ab", "aeiounrstl", "абвеост", "éèßao", "日本語の", "ABÇdéΣσ", "e\u0301o"]
+    words = ["".join(rng.choice(list(letters), rng.integers(1, 14))) for letters in alphabets for _ in range(1000)]
+    ids = [encoding.ids for encoding in tokenizer.encode_batch(words, add_special_tokens=False)]
+    assert [np.frombuffer(word_encoder(path)(word), "<u4").tolist() for word in words] == ids
+    plain = [(word, i) for word, i in zip(words, ids) if word.isalpha() and word == tokenizer.normalizer.normalize_str(word)]
+    assert len(plain) > 5000 and all(np.frombuffer(merged(word), "<u4").tolist() == i for word, i in plain)
+
+
 def test_rows_with_a_repeated_id_go_by_their_own_text(spark):
     docs = spark.createDataFrame([(3, "a"), (5, "A"), (5, "unique text"), (None, "b"), (6, "B")], DOCS)
     assert {(r.doc_id, r.text) for r in drop_exact_duplicates(docs).collect()} == {(3, "a"), (5, "unique text"), (6, "B")}
