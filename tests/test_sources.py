@@ -5,15 +5,18 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import tempfile
 import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from tunefeed.operators import blocks as B
 from tunefeed.sources import objects as O
+from tunefeed.sources import publisher
 from tunefeed.sources import topic as T
-from tunefeed.sources.publisher import BlockPublisher
+from tunefeed.sources.publisher import BlockPublisher, block_messages
 from tunefeed.streaming.ingest import run_to_end
 
 # Made-up CSV objects with odd rows: quoted comma, doubled quotes, a quoted
@@ -187,3 +190,49 @@ def test_stopped_publisher_sends_only_what_is_missing(spark, monkeypatch):
     for p in {r.kafka_partition for r in back}:
         assert sorted(r.msg_offset for r in back if r.kafka_partition == p) == list(range(sum(r.kafka_partition == p for r in back)))
     assert pub.interrupted_objects().collect() == [] and pub.read_log().count() == 2
+
+
+def shuffles_above(df, column):
+    """Partitioning keys of the shuffles that rows pass between the scan of ``column`` and the result, first one first."""
+    found, depth = [], None
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    for tree, node in reversed(re.findall(r"^([ :]*[+:]- )(.*)", plan, re.M)):
+        if depth is None and "FileScan" in node and f"{column}#" in node:
+            depth = len(tree)
+        elif depth is not None and len(tree) < depth:
+            depth = len(tree)
+            if node.startswith("Exchange"):
+                found.append(re.findall(r"(\w+)#", node))
+    return found
+
+
+@pytest.mark.parametrize("few", [0, 100])
+def test_texts_are_shuffled_only_by_line_range_and_by_block(spark, monkeypatch, few):
+    monkeypatch.setattr(publisher, "FEW_OBJECTS", few)
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    song = "object_id long, line_no long, theme string, title string, artist string, year string, spotify_url string"
+    rows = [(o, n, "t", f"title {n}", "a", "1990", None) for o in (1, 2, 3) for n in range(25)]
+    spark.createDataFrame(rows, song).write.parquet(f"{base}/songs")
+    records = spark.read.parquet(f"{base}/songs")
+    # Two uploads share a key, one object has no records, and object 2 is not to be published.
+    objects = spark.createDataFrame([(1, "a.csv", "r"), (3, "a.csv", "r"), (4, "empty.csv", "r")], "object_id long, object_key string, run string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        messages = block_messages(objects, records)
+        assert shuffles_above(messages, "theme") == [["object_id", "_bucket"], ["object_id", "block_no"]]
+        # Blocks are counted without numbering the records.
+        assert "Window" not in messages.groupBy("object_id").count()._jdf.queryExecution().optimizedPlan().toString()
+        got = sorted((r.object_id, r.block_no, r.msg_key, r.line_count) for r in messages.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert got == [(o, b, "a.csv", n) for o in (1, 3) for b, n in ((0, 10), (1, 10), (2, 5))]
+
+
+def test_long_objects_list_all_their_blocks(spark, monkeypatch):
+    monkeypatch.setattr(B, "LISTED_AT_ONCE", 3)
+    counts = {1: 1, 2: 30, 3: 31, 4: 60, 5: 65, 6: 0}
+    records = spark.createDataFrame([(o, n) for o, lines in counts.items() for n in range(lines)], "object_id long, line_no long")
+    objects = spark.createDataFrame([(o, f"{o}.csv") for o in counts], "object_id long, object_key string")
+    got = sorted(tuple(r) for r in B.list_blocks(objects, records).select("object_id", "block_no").collect())
+    assert got == [(o, b) for o, lines in counts.items() for b in range(-(-lines // 10))]

resume_interrupted_publish: shuffle only the records it publishes, and number blocks without their text

Symptom: Resuming a stopped publisher shuffled many times the size of its input, and most of those bytes belonged to records it did not need or had shuffled before.
Evidence: On 45 MB of input it wrote 735 MB and read 840 MB of shuffle data. All records were shuffled by object just to pick the pending ones, then again by line range and by block; missing blocks were renumbered together with their text, and the last offsets of 8 partitions were joined by shuffling every message.
Fix: The blocks to send are now listed from the record counts per object and numbered in that list, and the text is joined last. Records of other objects drop out before the first shuffle if at most 100,000 objects are published, and otherwise through the counts. Only tables with one row per topic partition, or at most 100,000 ids, are broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 687 -> 555 s, shuffle 7.22 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.50 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 144 -> 312 MB; at 6 GB of input CPU 2548 -> 2361 s, shuffle 42.50 -> 24.12 GB, spill 0.00 -> 0.00 GB, read 8.97 -> 9.07 GB, longest task 50 -> 22 s, peak JVM execution memory of a task 400 -> 239 MB; with hot keys, at 1 GB of input CPU 698 -> 630 s, shuffle 7.07 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.48 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 144 -> 312 MB.

@@ -9,16 +9,21 @@ from tunefeed.config import BLOCK_RECORDS, CSV_FIELDS
 from tunefeed.functions import csv_record
 from tunefeed.operators.ranking import position_in_key
 
+# Block numbers are listed in runs of this many, so that no row holds a large object's whole list.
+LISTED_AT_ONCE = 10_000
 
-def assign_blocks(records: DataFrame, n: int = BLOCK_RECORDS, key: str = "object_id", order: str = "line_no") -> DataFrame:
+
+def assign_blocks(
+    records: DataFrame, n: int = BLOCK_RECORDS, key: str = "object_id", order: str = "line_no", keys: DataFrame | None = None
+) -> DataFrame:
     """Add ``block_no``: 0 for an object's first n records in line order, then 1, ...
 
     Positions come from ``position_in_key``, so a very large object is
-    numbered in many tasks, not one.
+    numbered in many tasks, not one. With ``keys``, only their records are kept.
     """
     if n < 1:
         raise ValueError("a block holds at least one record")
-    positioned = position_in_key(records, [key], order, out="_pos")
+    positioned = position_in_key(records, [key], order, out="_pos", keys=keys)
     return positioned.withColumn("block_no", F.floor((F.col("_pos") - 1) / n).cast("int")).drop("_pos")
 
 
@@ -32,17 +37,30 @@ def pack_record_blocks(records: DataFrame, n: int = BLOCK_RECORDS) -> DataFrame:
     )
 
 
-def block_texts(records: DataFrame, n: int = BLOCK_RECORDS) -> DataFrame:
+def list_blocks(objects: DataFrame, records: DataFrame, n: int = BLOCK_RECORDS) -> DataFrame:
+    """One row per block of ``objects``: the object's columns and ``block_no``.
+
+    Follows from the number of records per object, so no record is shuffled.
+    """
+    blocks = F.ceil(F.count("line_no") / n).cast("int").alias("_blocks")
+    counted = objects.join(records.groupBy("object_id").agg(blocks), "object_id").where("_blocks > 0")
+    runs = counted.withColumn("_first", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1, F.lit(LISTED_AT_ONCE))))
+    last = F.least(F.col("_first") + LISTED_AT_ONCE, "_blocks") - 1
+    return runs.withColumn("block_no", F.explode(F.sequence("_first", last))).drop("_blocks", "_first")
+
+
+def block_texts(records: DataFrame, n: int = BLOCK_RECORDS, keys: DataFrame | None = None) -> DataFrame:
     """One row per block with its CSV text: lines in line order, joined by LF.
 
     A line is the five fields written as CSV (see ``csv_record``); there is no
     header and no trailing line break. A block holds at most n lines, so
-    collecting one block's lines is bounded.
+    collecting one block's lines is bounded. With ``keys`` (object_id), only
+    the blocks of these objects are made.
     """
     lines = records.select(
         "object_id", "line_no", csv_record(*CSV_FIELDS).alias("line")
     )
-    blocks = assign_blocks(lines, n)
+    blocks = assign_blocks(lines, n, keys=keys)
     ordered = F.array_sort(F.collect_list(F.struct("line_no", "line")))
     return blocks.groupBy("object_id", "block_no").agg(
         F.count(F.lit(1)).cast("int").alias("line_count"),

@@ -41,6 +41,7 @@ def position_in_key(
     out: str = "position",
     bucket_width: int = 1 << 16,
     bucket: str | None = None,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """1-based position of each row within its key, ordered by ``order``.
 
@@ -53,10 +54,15 @@ def position_in_key(
     ``bucket`` names an existing column to use as the range instead (for
     example the start of a file split); ranges must then be ordered the same
     way as ``order`` across them.
+
+    With ``keys`` (the key columns), rows of other keys drop out. The counts
+    are filtered, so this needs no shuffle of ``df`` besides the one by range.
     """
     b = F.col(bucket) if bucket else F.floor(F.col(order) / F.lit(bucket_width))
     with_bucket = df.withColumn("_bucket", b)
     counts = with_bucket.groupBy(*key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    if keys is not None:
+        counts = counts.join(keys, key, "left_semi")
     before = counts.withColumn(
         "_before",
         F.coalesce(

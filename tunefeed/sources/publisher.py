@@ -19,11 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunefeed.config import BLOCK_RECORDS, DEFAULT_TOPIC
-from tunefeed.operators.blocks import block_texts
+from tunefeed.operators.blocks import block_texts, list_blocks
 from tunefeed.operators.ranking import position_in_key
 from tunefeed.sources import topic as T
 from tunefeed.sources.storage import path_exists
 
+# Ids of up to this many objects (under 1 MB) are sent to every task that reads records.
+FEW_OBJECTS = 100_000
+
 PUBLISH_LOG_SCHEMA = "object_id BIGINT, etag STRING, published_at TIMESTAMP, run STRING"
 STARTED_SCHEMA = "object_id BIGINT, etag STRING, started_at TIMESTAMP, run STRING"
 
@@ -37,22 +40,35 @@ def _header_of(name: str) -> F.Column:
     return F.get(F.filter("headers", lambda h: h["key"] == name), F.lit(0))["value"].cast("string")
 
 
-def block_messages(objects: DataFrame, records: DataFrame, n: int = BLOCK_RECORDS) -> DataFrame:
+def block_messages(
+    objects: DataFrame, records: DataFrame, n: int = BLOCK_RECORDS, blocks: DataFrame | None = None
+) -> DataFrame:
     """Messages for the records of ``objects``: key, CSV block text, headers.
 
     ``objects`` has object_id, object_key and run; ``records`` has object_id,
     line_no and the five fields. Headers carry object_id, block_no and run, so a
     reader can tell blocks apart without parsing them.
+
+    ``blocks`` (see ``list_blocks``) limits the messages to some of the blocks;
+    its further columns are kept.
     """
-    mine = records.join(objects.select("object_id"), "object_id", "left_semi")
-    blocks = block_texts(mine, n).join(objects.select("object_id", "object_key", "run"), "object_id")
-    return blocks.select(
+    if blocks is None:
+        blocks = list_blocks(objects.select("object_id", "object_key", "run"), records, n)
+    ids = objects.select("object_id")
+    few = ids.limit(FEW_OBJECTS + 1).count() <= FEW_OBJECTS
+    if few:  # other objects' records drop out before any shuffle
+        records = records.join(F.broadcast(ids), "object_id", "left_semi")
+    further = [c for c in blocks.columns if c not in ("object_id", "object_key", "etag", "run", "block_no")]
+    # Every listed block has a text. A left join lets Spark skip the texts where only the list is used.
+    texts = block_texts(records, n, None if few else ids)
+    return blocks.join(texts, ["object_id", "block_no"], "left").select(
         "object_id",
         "block_no",
         "line_count",
         F.col("object_key").alias("msg_key"),
         "value",
         F.array(*[_header(name, F.col(name)) for name in ("object_id", "block_no", "run")]).alias("headers"),
+        *further,
     )
 
 
@@ -95,14 +111,13 @@ class BlockPublisher:
             "object_id", "etag", F.current_timestamp().alias("started_at"), F.lit(fresh).alias("run")
         ).write.mode("append").parquet(self.started_path)
         objects = objects.withColumn("run", F.coalesce("run", F.lit(fresh)))
-        messages, sizes, seq = block_messages(objects, records, self.block_records), None, "block_no"
+        blocks, seq = list_blocks(objects, records, self.block_records), "block_no"
         if resumed:
             sent = self.sent_blocks(interrupted)
-            messages = position_in_key(messages.join(sent, ["object_id", "block_no"], "left_anti"), ["object_id"], "block_no", out="seq")
-            messages, seq = messages.withColumn("seq", F.col("seq") - 1), "seq"
-        else:
-            blocks = F.ceil(F.count(F.lit(1)) / self.block_records).alias("messages")
-            sizes = records.groupBy("object_id").agg(blocks).join(objects, "object_id").withColumnRenamed("object_key", "msg_key")
+            blocks = position_in_key(blocks.join(sent, ["object_id", "block_no"], "left_anti"), ["object_id"], "block_no", out="seq")
+            blocks, seq = blocks.withColumn("seq", F.col("seq") - 1), "seq"
+        messages = block_messages(objects, records, self.block_records, blocks)
+        sizes = blocks.groupBy("object_id", F.col("object_key").alias("msg_key")).agg(F.count(F.lit(1)).alias("messages"))
         if self.topic_path is not None:
             T.write_file_topic(self.spark, messages, self.topic_path, self.partitions, self.topic, seq, sizes)
         else:

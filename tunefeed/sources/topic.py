@@ -139,7 +139,8 @@ def assign_partitions_and_offsets(
     ).drop("_n")
     placed = keyed.withColumn("_within", within).join(key_start, ["kafka_partition", *run])
     if next_offsets is not None:
-        placed = placed.join(next_offsets, "kafka_partition", "left")
+        # One row per partition of the topic, however large the topic is.
+        placed = placed.join(F.broadcast(next_offsets), "kafka_partition", "left")
     else:
         placed = placed.withColumn("next_offset", F.lit(None).cast("long"))
     offset = F.coalesce("next_offset", F.lit(0)) + F.col("_key_start") + F.col("_within")
