@@ -229,6 +229,39 @@ def test_texts_are_shuffled_only_by_line_range_and_by_block(spark, monkeypatch,
     assert got == [(o, b, "a.csv", n) for o in (1, 3) for b, n in ((0, 10), (1, 10), (2, 5))]
 
 
+def test_published_texts_are_not_shuffled_to_find_their_offsets(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    song = "object_id long, line_no long, theme string, title string, artist string, year string, spotify_url string"
+    rows = [(o, n, "t", f"title {n}", "a", "1990", None) for o in (1, 2, 3) for n in range(5 * o)]
+    spark.createDataFrame(rows, song).write.parquet(f"{base}/songs")
+    # Two objects share a key; one is listed under two keys.
+    listed = [(1, "a.csv", "e1"), (2, "a.csv", "e2"), (3, "b.csv", "e3"), (3, "c.csv", "e3")]
+    objects = spark.createDataFrame(listed, "object_id long, object_key string, etag string")
+    place, shuffles = T.assign_partitions_and_offsets, []
+
+    def placed(*args):
+        out = place(*args)
+        shuffles.extend(shuffles_above(out, "theme"))
+        return out
+
+    monkeypatch.setattr(T, "assign_partitions_and_offsets", placed)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pub = BlockPublisher(spark, log_path=f"{base}/log", topic_path=f"{base}/topic", partitions=2)
+        pub.publish(objects, spark.read.parquet(f"{base}/songs"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert shuffles == [["object_id", "_bucket"], ["object_id", "block_no"]]
+    back = pub.read_back().collect()
+    assert sorted((r.msg_key, r.object_id, r.block_no) for r in back) == [
+        ("a.csv", 1, 0), ("a.csv", 2, 0), ("b.csv", 3, 0), ("b.csv", 3, 1), ("c.csv", 3, 0), ("c.csv", 3, 1)
+    ]
+    for p in {r.kafka_partition for r in back}:
+        offsets = sorted(r.msg_offset for r in back if r.kafka_partition == p)
+        assert offsets == list(range(len(offsets)))
+
+
 def test_long_objects_list_all_their_blocks(spark, monkeypatch):
     monkeypatch.setattr(B, "LISTED_AT_ONCE", 3)
     counts = {1: 1, 2: 30, 3: 31, 4: 60, 5: 65, 6: 0}

publish_blocks: work out the offsets before the blocks have their text

Symptom: Publishing to a file topic shuffled all block texts once more just to give each message its offset.
Evidence: On 45 MB of input, 91 of 409 MB of shuffle data came from joining the texts to the first offset of their object. That join also put all texts of one large object into one task.
Fix: The first offsets are now joined to the list of blocks, which has no texts yet. The texts are then shuffled only by line range, by block and into the offset ranges of the files, whether or not Spark can broadcast the object list.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 430 -> 429 s, shuffle 4.79 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.30 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 172 -> 237 MB; at 6 GB of input CPU 1664 -> 1627 s, shuffle 34.40 -> 19.43 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 7.81 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 283 -> 243 MB; with hot keys, at 1 GB of input CPU 444 -> 416 s, shuffle 4.68 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.27 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 172 -> 237 MB.

@@ -116,12 +116,13 @@ class BlockPublisher:
             sent = self.sent_blocks(interrupted)
             blocks = position_in_key(blocks.join(sent, ["object_id", "block_no"], "left_anti"), ["object_id"], "block_no", out="seq")
             blocks, seq = blocks.withColumn("seq", F.col("seq") - 1), "seq"
-        messages = block_messages(objects, records, self.block_records, blocks)
-        sizes = blocks.groupBy("object_id", F.col("object_key").alias("msg_key")).agg(F.count(F.lit(1)).alias("messages"))
-        if self.topic_path is not None:
-            T.write_file_topic(self.spark, messages, self.topic_path, self.partitions, self.topic, seq, sizes)
+        if self.topic_path is not None:  # offsets are worked out in the list, before the blocks get their text
+            sizes = blocks.groupBy(F.col("object_key").alias("msg_key"), "object_id").agg(F.count(F.lit(1)).alias("messages"))
+            starts = T.key_starts(sizes, self.partitions).withColumnRenamed("msg_key", "object_key")
+            messages = block_messages(objects, records, self.block_records, blocks.join(starts, ["object_key", "object_id"]))
+            T.write_file_topic(self.spark, messages, self.topic_path, self.partitions, self.topic, seq, "key_start")
         else:
-            T.write_kafka(messages, self.brokers, self.topic, seq)
+            T.write_kafka(block_messages(objects, records, self.block_records, blocks), self.brokers, self.topic, seq)
         self.log_objects(objects)
 
     @property

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime
 import json
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunefeed.config import DEFAULT_TOPIC, TOPIC_SCHEMA
@@ -97,13 +97,28 @@ def read_file_topic(spark: SparkSession, path: str, topic: str | None = DEFAULT_
     return df.where(F.col("topic") == topic) if topic else df
 
 
+def _partition_of_key(partitions: int) -> Column:
+    return F.pmod(F.xxhash64("msg_key"), F.lit(partitions)).cast("int").alias("kafka_partition")
+
+
+def key_starts(sizes: DataFrame, partitions: int) -> DataFrame:
+    """Per key (and object): ``key_start``, how many messages stand before its first one in its partition.
+
+    ``sizes`` has msg_key, object_id if the messages have one, and messages, their number.
+    """
+    run = [c for c in sizes.columns if c != "messages"]
+    earlier = Window.partitionBy("kafka_partition").orderBy(*run).rowsBetween(Window.unboundedPreceding, -1)
+    placed = sizes.select(_partition_of_key(partitions), *run, "messages")
+    return placed.select(*run, F.coalesce(F.sum("messages").over(earlier), F.lit(0)).alias("key_start"))
+
+
 def assign_partitions_and_offsets(
     messages: DataFrame,
     partitions: int,
     topic: str = DEFAULT_TOPIC,
     next_offsets: DataFrame | None = None,
     seq: str = "block_no",
-    sizes: DataFrame | None = None,
+    start: str | None = None,
 ) -> DataFrame:
     """Place keyed messages in partitions and give them consecutive offsets.
 
@@ -116,34 +131,22 @@ def assign_partitions_and_offsets(
     not per message -- gives each its first offset, so no task has to hold a
     whole partition or a whole key. ``next_offsets``
     (kafka_partition, next_offset) continues an existing topic; new
-    partitions start at 0. ``sizes`` (msg_key, object_id, messages) saves counting
-    the messages, which would compute them twice.
+    partitions start at 0. ``start`` names a column that holds the ``key_starts``
+    already, which saves counting the messages and joining the counts to them.
     """
-    partition = F.pmod(F.xxhash64("msg_key"), F.lit(partitions)).cast("int").alias("kafka_partition")
-    keyed = messages.select("*", partition)
-    within = F.col(seq)
-    run = ["msg_key", *(["object_id"] if "object_id" in messages.columns else [])]
-    if sizes is None:
+    placed = messages
+    if start is None:
+        run = ["msg_key", *(["object_id"] if "object_id" in messages.columns else [])]
         sizes = messages.groupBy(*run).agg(F.count(F.lit(1)).alias("messages"))
-    per_key = sizes.select(partition, *run, F.col("messages").alias("_n"))
-    key_start = per_key.withColumn(
-        "_key_start",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.partitionBy("kafka_partition")
-                .orderBy(*run)
-                .rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("_n")
-    placed = keyed.withColumn("_within", within).join(key_start, ["kafka_partition", *run])
+        starts = key_starts(sizes, partitions).withColumnRenamed("key_start", "_key_start")
+        placed, start = messages.join(starts, run), "_key_start"
+    placed = placed.withColumn("kafka_partition", _partition_of_key(partitions))
     if next_offsets is not None:
         # One row per partition of the topic, however large the topic is.
         placed = placed.join(F.broadcast(next_offsets), "kafka_partition", "left")
     else:
         placed = placed.withColumn("next_offset", F.lit(None).cast("long"))
-    offset = F.coalesce("next_offset", F.lit(0)) + F.col("_key_start") + F.col("_within")
+    offset = F.coalesce("next_offset", F.lit(0)) + F.col(start) + F.col(seq)
     return placed.select(
         F.lit(topic).alias("topic"),
         "kafka_partition",
@@ -160,7 +163,7 @@ def write_file_topic(
     partitions: int = 8,
     topic: str = DEFAULT_TOPIC,
     seq: str = "block_no",
-    sizes: DataFrame | None = None,
+    start: str | None = None,
 ) -> None:
     """Append keyed messages (msg_key, value, headers, ...) to a file topic.
 
@@ -177,7 +180,7 @@ def write_file_topic(
             .groupBy("kafka_partition")
             .agg((F.max("msg_offset") + 1).alias("next_offset"))
         )
-    placed = assign_partitions_and_offsets(messages, partitions, topic, existing, seq, sizes)
+    placed = assign_partitions_and_offsets(messages, partitions, topic, existing, seq, start)
     out = placed.select(
         "topic", "kafka_partition", "msg_offset", "msg_timestamp",
         F.col("msg_key").cast("binary").alias("msg_key"), F.col("value").cast("binary").alias("value"),
