@@ -235,13 +235,14 @@ def test_published_texts_are_not_shuffled_to_find_their_offsets(spark, monkeypat
     rows = [(o, n, "t", f"title {n}", "a", "1990", None) for o in (1, 2, 3) for n in range(5 * o)]
     spark.createDataFrame(rows, song).write.parquet(f"{base}/songs")
     # Two objects share a key; one is listed under two keys.
-    listed = [(1, "a.csv", "e1"), (2, "a.csv", "e2"), (3, "b.csv", "e3"), (3, "c.csv", "e3")]
-    objects = spark.createDataFrame(listed, "object_id long, object_key string, etag string")
-    place, shuffles = T.assign_partitions_and_offsets, []
+    uploads = [(1, "a.csv", "e1"), (2, "a.csv", "e2"), (3, "b.csv", "e3"), (3, "c.csv", "e3")]
+    objects = spark.createDataFrame(uploads, "object_id long, object_key string, etag string")
+    place, shuffles, listed = T.assign_partitions_and_offsets, [], []
 
     def placed(*args):
         out = place(*args)
         shuffles.extend(shuffles_above(out, "theme"))
+        listed.extend(re.findall(r"Exchange hashpartitioning\((.*?)\)|(Generate) explode", out._jdf.queryExecution().executedPlan().toString()))
         return out
 
     monkeypatch.setattr(T, "assign_partitions_and_offsets", placed)
@@ -253,6 +254,9 @@ def test_published_texts_are_not_shuffled_to_find_their_offsets(spark, monkeypat
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert shuffles == [["object_id", "_bucket"], ["object_id", "block_no"]]
+    # Listed blocks are shuffled once, by block; what needs an object's rows together happens before.
+    above = listed[: [node for _, node in listed].index("Generate")]
+    assert [re.findall(r"(\w+)#", keys) for keys, _ in above] == [["object_id", "block_no"]]
     back = pub.read_back().collect()
     assert sorted((r.msg_key, r.object_id, r.block_no) for r in back) == [
         ("a.csv", 1, 0), ("a.csv", 2, 0), ("b.csv", 3, 0), ("b.csv", 3, 1), ("c.csv", 3, 0), ("c.csv", 3, 1)
@@ -267,5 +271,5 @@ def test_long_objects_list_all_their_blocks(spark, monkeypatch):
     counts = {1: 1, 2: 30, 3: 31, 4: 60, 5: 65, 6: 0}
     records = spark.createDataFrame([(o, n) for o, lines in counts.items() for n in range(lines)], "object_id long, line_no long")
     objects = spark.createDataFrame([(o, f"{o}.csv") for o in counts], "object_id long, object_key string")
-    got = sorted(tuple(r) for r in B.list_blocks(objects, records).select("object_id", "block_no").collect())
+    got = sorted(tuple(r) for r in B.list_blocks(B.count_blocks(objects, records)).select("object_id", "block_no").collect())
     assert got == [(o, b) for o, lines in counts.items() for b in range(-(-lines // 10))]

publish_song_files: find first offsets per object, not per block

Symptom: Publishing song files shuffled more than ten times the size of its input.
Evidence: On 45 MB of input it wrote 569 MB and read 660 MB of shuffle data. The two changes before this one removed most of the surplus, but the list of blocks was still shuffled by object to get its offsets, which put all blocks of one large object into one task.
Fix: The first offset is now joined to the objects before their blocks are listed, so the list is shuffled once, by block.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 489 -> 463 s, shuffle 4.79 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.31 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 172 -> 237 MB; at 6 GB of input CPU 1799 -> 1451 s, shuffle 34.39 -> 19.43 GB, spill 0.00 -> 0.00 GB, read 7.70 -> 7.86 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 283 -> 243 MB; with hot keys, at 1 GB of input CPU 461 -> 479 s, shuffle 4.68 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.28 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 172 -> 237 MB.

@@ -37,16 +37,17 @@ def pack_record_blocks(records: DataFrame, n: int = BLOCK_RECORDS) -> DataFrame:
     )
 
 
-def list_blocks(objects: DataFrame, records: DataFrame, n: int = BLOCK_RECORDS) -> DataFrame:
-    """One row per block of ``objects``: the object's columns and ``block_no``.
+def count_blocks(objects: DataFrame, records: DataFrame, n: int = BLOCK_RECORDS) -> DataFrame:
+    """Add ``blocks``, their number, to ``objects``; objects without records drop out."""
+    blocks = F.ceil(F.count("line_no") / n).cast("int").alias("blocks")
+    return objects.join(records.groupBy("object_id").agg(blocks), "object_id").where("blocks > 0")
 
-    Follows from the number of records per object, so no record is shuffled.
-    """
-    blocks = F.ceil(F.count("line_no") / n).cast("int").alias("_blocks")
-    counted = objects.join(records.groupBy("object_id").agg(blocks), "object_id").where("_blocks > 0")
-    runs = counted.withColumn("_first", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1, F.lit(LISTED_AT_ONCE))))
-    last = F.least(F.col("_first") + LISTED_AT_ONCE, "_blocks") - 1
-    return runs.withColumn("block_no", F.explode(F.sequence("_first", last))).drop("_blocks", "_first")
+
+def list_blocks(counted: DataFrame) -> DataFrame:
+    """One row per block of the objects of ``count_blocks``: the object's columns and ``block_no``."""
+    runs = counted.withColumn("_first", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1, F.lit(LISTED_AT_ONCE))))
+    last = F.least(F.col("_first") + LISTED_AT_ONCE, "blocks") - 1
+    return runs.withColumn("block_no", F.explode(F.sequence("_first", last))).drop("blocks", "_first")
 
 
 def block_texts(records: DataFrame, n: int = BLOCK_RECORDS, keys: DataFrame | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunefeed.config import BLOCK_RECORDS, DEFAULT_TOPIC
-from tunefeed.operators.blocks import block_texts, list_blocks
+from tunefeed.operators.blocks import block_texts, count_blocks, list_blocks
 from tunefeed.operators.ranking import position_in_key
 from tunefeed.sources import topic as T
 from tunefeed.sources.storage import path_exists
@@ -53,7 +53,7 @@ def block_messages(
     its further columns are kept.
     """
     if blocks is None:
-        blocks = list_blocks(objects.select("object_id", "object_key", "run"), records, n)
+        blocks = list_blocks(count_blocks(objects.select("object_id", "object_key", "run"), records, n))
     ids = objects.select("object_id")
     few = ids.limit(FEW_OBJECTS + 1).count() <= FEW_OBJECTS
     if few:  # other objects' records drop out before any shuffle
@@ -111,20 +111,29 @@ class BlockPublisher:
             "object_id", "etag", F.current_timestamp().alias("started_at"), F.lit(fresh).alias("run")
         ).write.mode("append").parquet(self.started_path)
         objects = objects.withColumn("run", F.coalesce("run", F.lit(fresh)))
-        blocks, seq = list_blocks(objects, records, self.block_records), "block_no"
+        counted = count_blocks(objects, records, self.block_records)
+        blocks, seq = list_blocks(counted), "block_no"
         if resumed:
             sent = self.sent_blocks(interrupted)
             blocks = position_in_key(blocks.join(sent, ["object_id", "block_no"], "left_anti"), ["object_id"], "block_no", out="seq")
             blocks, seq = blocks.withColumn("seq", F.col("seq") - 1), "seq"
-        if self.topic_path is not None:  # offsets are worked out in the list, before the blocks get their text
-            sizes = blocks.groupBy(F.col("object_key").alias("msg_key"), "object_id").agg(F.count(F.lit(1)).alias("messages"))
-            starts = T.key_starts(sizes, self.partitions).withColumnRenamed("msg_key", "object_key")
-            messages = block_messages(objects, records, self.block_records, blocks.join(starts, ["object_key", "object_id"]))
+        if self.topic_path is not None:  # offsets are worked out before the blocks get their text
+            if resumed:
+                sizes = blocks.groupBy("object_key", "object_id").agg(F.count(F.lit(1)).alias("blocks"))
+                blocks = blocks.join(self.first_offsets(sizes), ["object_key", "object_id"])
+            else:
+                blocks = list_blocks(counted.join(self.first_offsets(counted), ["object_key", "object_id"]))
+            messages = block_messages(objects, records, self.block_records, blocks)
             T.write_file_topic(self.spark, messages, self.topic_path, self.partitions, self.topic, seq, "key_start")
         else:
             T.write_kafka(block_messages(objects, records, self.block_records, blocks), self.brokers, self.topic, seq)
         self.log_objects(objects)
 
+    def first_offsets(self, counted: DataFrame) -> DataFrame:
+        """``key_start`` of each object, from its number of blocks: object_key, object_id, blocks."""
+        sizes = counted.select(F.col("object_key").alias("msg_key"), "object_id", F.col("blocks").alias("messages"))
+        return T.key_starts(sizes, self.partitions).withColumnRenamed("msg_key", "object_key")
+
     @property
     def started_path(self) -> str:
         return f"{self.log_path}_started"
